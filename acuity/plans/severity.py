@@ -1,0 +1,86 @@
+"""The severity feature graph: every first-day table and score from one extract.
+
+``SeverityGraph`` builds each table once per instance, lazily, from a
+``SourceTables``; a table used by several scores is the same DataFrame
+object, so a job can persist or save it once and reuse it.  ``override``
+lets a job replace any table by a saved copy, which cuts the plan at that
+table (see ``jobs.severity_run``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from acuity.plans import features as ft
+from acuity.plans import scores as sc
+from acuity.sources.tables import SourceTables
+
+
+class SeverityGraph:
+    def __init__(self, tables: SourceTables):
+        self.t = tables
+        self._built: dict[str, DataFrame] = {}
+
+    def override(self, name: str, df: DataFrame) -> None:
+        self._built[name] = df
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in _BUILDERS:
+            raise AttributeError(name)
+        if name not in self._built:
+            self._built[name] = _BUILDERS[name](self)
+        return self._built[name]
+
+
+_BUILDERS = {
+    "urine_first_day": lambda g: ft.urine_first_day(g.t.icustays, g.t.outputevents),
+    "vent_events": lambda g: ft.vent_events(g.t.chart),
+    "vent_episodes": lambda g: ft.vent_episodes(g.vent_events),
+    "vent_first_day": lambda g: ft.vent_first_day(g.t.icustays, g.t.chart),
+    "vitals_first_day": lambda g: ft.vitals_first_day(g.t.icustays, g.t.chart),
+    "rrt_first_day": lambda g: ft.rrt_first_day(g.t.icustays, g.t.chart, g.t.inputevents_mv,
+                                                g.t.procedureevents_mv),
+    "rrt_any_time": lambda g: ft.rrt_any_time(g.t.icustays, g.t.chart, g.t.inputevents_mv,
+                                              g.t.procedureevents_mv),
+    "labs_first_day": lambda g: ft.labs_first_day(g.t.icustays, g.t.labevents),
+    "gcs_components": lambda g: ft.gcs_components(g.t.icustays, g.t.chart),
+    "gcs_series": lambda g: ft.gcs_series(g.gcs_components),
+    "gcs_first_day": lambda g: ft.gcs_first_day(g.t.icustays, g.gcs_series),
+    "echo_reports": lambda g: ft.echo_reports(g.t.notes),
+    "blood_gas_first_day": lambda g: ft.blood_gas_first_day(g.t.icustays, g.t.labevents),
+    "oxygen_series": lambda g: ft.oxygen_series(g.t.chart),
+    "specimen_probability": lambda g: ft.specimen_probability(g.blood_gas_first_day,
+                                                              g.oxygen_series),
+    "arterial_blood_gas": lambda g: ft.arterial_blood_gas(g.specimen_probability),
+    "stay_demographics": lambda g: ft.stay_demographics(g.t.icustays, g.t.admissions,
+                                                        g.t.patients),
+    "elective_surgery": lambda g: ft.elective_surgery(g.t.icustays, g.t.admissions,
+                                                      g.t.services),
+    "icu_death_flag": lambda g: ft.icu_death_flag(g.t.icustays, g.t.admissions),
+    "admission_class": lambda g: ft.admission_class(g.t.admissions, g.t.services),
+    "comorbidities": lambda g: ft.comorbidities(g.t.diagnoses_icd),
+    "cpap_window": lambda g: ft.cpap_window(g.t.icustays, g.t.chart),
+    "pf_ratio_supported": lambda g: ft.pf_ratio_supported(g.arterial_blood_gas, g.vent_episodes,
+                                                          g.cpap_window),
+    "pf_ratio_by_vent": lambda g: ft.pf_ratio_by_vent(g.arterial_blood_gas, g.vent_episodes),
+    "stay_weight": lambda g: ft.stay_weight(g.t.icustays, g.t.chart, g.echo_reports),
+    "vasopressor_rates": lambda g: ft.vasopressor_rates(g.t.icustays, g.t.inputevents_cv,
+                                                        g.t.inputevents_mv, g.stay_weight),
+    "oasis_scores": lambda g: sc.oasis(g.stay_demographics, g.icu_death_flag, g.gcs_first_day,
+                                       g.vitals_first_day, g.urine_first_day, g.vent_first_day,
+                                       g.elective_surgery),
+    "sapsii_scores": lambda g: sc.sapsii(g.t.icustays, g.stay_demographics, g.vitals_first_day,
+                                         g.pf_ratio_supported, g.urine_first_day,
+                                         g.labs_first_day, g.gcs_first_day, g.comorbidities,
+                                         g.admission_class),
+    "sofa_scores": lambda g: sc.sofa(g.t.icustays, g.pf_ratio_by_vent, g.labs_first_day,
+                                     g.vasopressor_rates, g.vitals_first_day, g.gcs_first_day,
+                                     g.urine_first_day),
+}
+
+#: The fourteen tables the severity job saves, in the order it saves them.
+SAVED_TABLES = (
+    "urine_first_day", "vent_episodes", "vent_first_day", "vitals_first_day", "rrt_first_day",
+    "rrt_any_time", "labs_first_day", "echo_reports", "gcs_first_day", "blood_gas_first_day",
+    "arterial_blood_gas", "oasis_scores", "sapsii_scores", "sofa_scores",
+)
