@@ -1,30 +1,45 @@
-"""The severity feature graph: every first-day table and score from one extract.
+"""The query graph: every feature table, score, text product and model of one extract.
 
-``SeverityGraph`` builds each table once per instance, lazily, from a
-``SourceTables``; a table used by several scores is the same DataFrame
+``QueryGraph`` builds each named product once per instance, lazily, from a
+``SourceTables``; a table used by several consumers is the same DataFrame
 object, so a job can persist or save it once and reuse it.  ``override``
-lets a job replace any table by a saved copy, which cuts the plan at that
-table (see ``jobs.severity_run``).
+lets a job replace any product by a saved copy, which cuts the plan there
+(see ``jobs``).  Text settings (stop words, vocabulary limits) are
+instance parameters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
+from acuity.functions import codebook as cb
+from acuity.plans import cohort as co
 from acuity.plans import features as ft
+from acuity.plans import models as ml
 from acuity.plans import scores as sc
+from acuity.plans import text as tx
+from acuity.plans import topics as tp
+from acuity.session import materialize
 from acuity.sources.tables import SourceTables
 
 
-class SeverityGraph:
-    def __init__(self, tables: SourceTables):
+class QueryGraph:
+    def __init__(self, tables: SourceTables, stopwords=tx.DEFAULT_STOPWORDS,
+                 token_stopwords=tx.DEFAULT_TOKEN_STOPWORDS, min_df: int = cb.MIN_DOC_FREQ,
+                 vocab_size: int = cb.VOCAB_SIZE):
         self.t = tables
-        self._built: dict[str, DataFrame] = {}
+        self.stopwords = stopwords
+        self.token_stopwords = token_stopwords
+        self.min_df = min_df
+        self.vocab_size = vocab_size
+        self._built: dict[str, object] = {}
 
     def override(self, name: str, df: DataFrame) -> None:
         self._built[name] = df
 
-    def __getattr__(self, name: str) -> DataFrame:
+    def __getattr__(self, name: str):
         if name.startswith("_") or name not in _BUILDERS:
             raise AttributeError(name)
         if name not in self._built:
@@ -78,6 +93,58 @@ _BUILDERS = {
                                      g.urine_first_day),
 }
 
+
+def _vocab_size(g: QueryGraph) -> int:
+    return g.note_vocabulary.count()
+
+
+def _topic_model(g: QueryGraph):
+    if g.vocabulary_size == 0:
+        return None
+    return tp.fit_topics(g.document_vectors.where(F.col("test") == cb.GROUP_TRAIN))
+
+
+_BUILDERS.update({
+    "patient_groups": lambda g: co.patient_groups(g.t.patients, g.t.holdout_patients),
+    "first_icu_stay": lambda g: co.first_icu_stay(g.t.admissions, g.t.icustays),
+    "admission_scores": lambda g: co.admission_scores(g.t.admissions, g.t.patients,
+                                                      g.first_icu_stay, g.oasis_scores,
+                                                      g.sapsii_scores, g.sofa_scores),
+    "structured_features": lambda g: co.structured_features(g.admission_scores,
+                                                            g.patient_groups),
+    "eligible_notes": lambda g: tx.eligible_notes(g.t.notes),
+    "clean_notes": lambda g: tx.clean_notes(g.eligible_notes, g.stopwords),
+    "admission_documents": lambda g: tx.admission_documents(g.clean_notes, g.patient_groups),
+    "note_tokens": lambda g: tx.note_tokens(g.admission_documents, g.token_stopwords),
+    "document_terms": lambda g: tx.document_terms(g.clean_notes, g.patient_groups,
+                                                  g.token_stopwords),
+    "document_index": lambda g: tx.document_index(g.clean_notes, g.patient_groups),
+    "corpus_terms": lambda g: tx.corpus_terms(g.document_terms),
+    "note_vocabulary": lambda g: materialize(tx.note_vocabulary(g.corpus_terms, g.min_df,
+                                                                g.vocab_size)),
+    "vocabulary_size": _vocab_size,
+    "term_counts": lambda g: tx.term_counts(g.document_terms, g.note_vocabulary),
+    "idf_weights": lambda g: tx.idf_weights(g.document_index, g.note_vocabulary),
+    "tfidf_vectors": lambda g: tx.tfidf_vectors(g.term_counts, g.idf_weights),
+    "document_vectors": lambda g: materialize(tp.document_vectors(
+        g.document_index, g.tfidf_vectors, max(g.vocabulary_size, 1))),
+    "topic_lda": _topic_model,
+    "topic_model": lambda g: (tp.topic_terms(g.topic_lda) if g.topic_lda is not None
+                              else tp.empty_topic_terms(g.t.spark)),
+    "topic_mixture": lambda g: (tp.topic_mixture(g.topic_lda, g.document_vectors)
+                                if g.topic_lda is not None
+                                else tp.zero_mixture(g.document_index)),
+    "dominant_topic_counts": lambda g: tp.dominant_topic_counts(g.topic_mixture),
+    "topic_top_terms": lambda g: tp.topic_top_terms(g.topic_model, g.note_vocabulary),
+    "model_table": lambda g: materialize(ml.model_table(g.topic_mixture,
+                                                        g.structured_features)),
+    "logistic_models": lambda g: ml.logistic_models(g.model_table),
+    "logistic_risk": lambda g: ml.logistic_risk(g.model_table, g.logistic_models),
+    "logistic_auc": lambda g: ml.compare_logistic(g.model_table, g.logistic_risk),
+    "svm_margins": lambda g: ml.svm_margins(g.model_table),
+    "svm_sweep": lambda g: ml.svm_sweep(g.model_table),
+})
+
 #: The fourteen tables the severity job saves, in the order it saves them.
 SAVED_TABLES = (
     "urine_first_day", "vent_episodes", "vent_first_day", "vitals_first_day", "rrt_first_day",

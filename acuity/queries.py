@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.plans import features as ft
-from acuity.plans.severity import SeverityGraph
+from acuity.plans.graph import QueryGraph
 from acuity.sources.ingest import chart_ingest as _chart_ingest
 from acuity.sources.ingest import note_ingest as _note_ingest
 from acuity.sources.tables import SourceTables
 
 
-def _graph(spark: SparkSession, root: str) -> SeverityGraph:
-    return SeverityGraph(SourceTables(spark, root))
+def _graph(spark: SparkSession, root: str) -> QueryGraph:
+    return QueryGraph(SourceTables(spark, root))
 
 
 def _typed(df: DataFrame, ddl: str) -> DataFrame:
@@ -192,3 +192,204 @@ def sapsii_scores(spark, root):
 def sofa_scores(spark, root):
     """SOFA organ scores and total per ICU stay."""
     return _graph(spark, root).sofa_scores
+
+
+# ----- cohort ---------------------------------------------------------------
+
+def patient_groups(spark, root):
+    """Train (0), test (1) or holdout (2) per patient, by a fixed seeded rule."""
+    return _graph(spark, root).patient_groups
+
+
+def first_icu_stay(spark, root):
+    """First ICU stay of each admission, when it began within a day."""
+    return _graph(spark, root).first_icu_stay
+
+
+def admission_scores(spark, root):
+    """Admissions with their first stay's three scores, gender, age and length of stay."""
+    return _graph(spark, root).admission_scores
+
+
+def structured_features(spark, root):
+    """Structured model inputs and death label per admission of a grouped patient."""
+    return _graph(spark, root).structured_features
+
+
+# ----- text and topics ------------------------------------------------------
+
+def eligible_notes(spark, root):
+    """Notes that may feed the topic model."""
+    return _graph(spark, root).eligible_notes
+
+
+def clean_notes(spark, root):
+    """Letters-only, lower-case, stop-word-free note text."""
+    return _graph(spark, root).clean_notes
+
+
+def admission_documents(spark, root):
+    """One document per patient and admission, notes in time order."""
+    return _graph(spark, root).admission_documents
+
+
+def note_tokens(spark, root):
+    """Token list of each admission document."""
+    return _graph(spark, root).note_tokens
+
+
+def corpus_terms(spark, root):
+    """Distinct training words with document and total counts."""
+    return _graph(spark, root).corpus_terms
+
+
+def note_vocabulary(spark, root):
+    """Fitted vocabulary with vector indices."""
+    return _graph(spark, root).note_vocabulary
+
+
+def term_counts(spark, root):
+    """Term counts per document and vocabulary term."""
+    return _graph(spark, root).term_counts
+
+
+def idf_weights(spark, root):
+    """Inverse document frequency per vocabulary term."""
+    return _graph(spark, root).idf_weights
+
+
+def tfidf_vectors(spark, root):
+    """TF-IDF weight per document and vocabulary term."""
+    return _graph(spark, root).tfidf_vectors
+
+
+def topic_model(spark, root):
+    """Term distribution of each of the 50 fitted topics."""
+    return _graph(spark, root).topic_model
+
+
+def topic_mixture(spark, root):
+    """Topic proportions of every admission document."""
+    return _graph(spark, root).topic_mixture
+
+
+def dominant_topic_counts(spark, root):
+    """Training documents per dominant topic."""
+    return _graph(spark, root).dominant_topic_counts
+
+
+def topic_top_terms(spark, root):
+    """The ten heaviest words of each topic."""
+    return _graph(spark, root).topic_top_terms
+
+
+# ----- models ---------------------------------------------------------------
+
+def model_table(spark, root):
+    """Labelled examples for the mortality models."""
+    return _graph(spark, root).model_table
+
+
+def logistic_risk(spark, root):
+    """Predicted death probability per test and holdout admission, three models."""
+    return _graph(spark, root).logistic_risk
+
+
+def svm_margins(spark, root):
+    """SVM class and margin per validation admission, three feature sets."""
+    return _graph(spark, root).svm_margins
+
+
+def holdout_predictions(spark, root):
+    """Death probabilities of holdout admissions from the all-features model."""
+    risk = _graph(spark, root).logistic_risk
+    return risk.where((F.col("feature_set") == "all") & (F.col("test") == 2)).select(
+        F.col("subject_id").cast("bigint"), "probability")
+
+
+# ----- score reports --------------------------------------------------------
+
+def score_auc(spark, root):
+    """Exact ROC AUC of OASIS, SAPS II and SOFA against in-hospital death."""
+    from acuity.plans.scores import score_auc as auc
+
+    g = _graph(spark, root)
+    return auc(g.oasis_scores, g.sapsii_scores, g.sofa_scores, g.t.admissions)
+
+
+def careunit_score_summary(spark, root):
+    """Mean severity and observed death rate per first care unit."""
+    from acuity.plans.scores import careunit_score_summary as summary
+
+    g = _graph(spark, root)
+    return summary(g.t.icustays, g.oasis_scores, g.sapsii_scores, g.sofa_scores)
+
+
+def oasis_calibration(spark, root):
+    """Predicted against observed death in ten OASIS probability bands."""
+    from acuity.plans.scores import oasis_calibration as calibration
+
+    return calibration(_graph(spark, root).oasis_scores)
+
+
+# ----- checks ---------------------------------------------------------------
+
+def source_row_counts(spark, root):
+    """Rows, patients and admissions per source table."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.source_row_counts({n: t.table(n) for n in checks.SOURCE_TABLE_NAMES})
+
+
+def stay_event_span(spark, root):
+    """Chart coverage of each ICU stay."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.stay_event_span(t.icustays, t.chartevents)
+
+
+def late_chart_rows(spark, root):
+    """Chart rows stored long after charting, per item."""
+    from acuity.plans import checks
+
+    return checks.late_chart_rows(SourceTables(spark, root).chartevents)
+
+
+def repeated_chart_rows(spark, root):
+    """Chart and lab rows loaded more than once."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.repeated_chart_rows(t.chartevents, t.labevents)
+
+
+def charting_sessions(spark, root):
+    """Chart activity sessions per ICU stay, split by gaps over eight hours."""
+    from acuity.plans import checks
+
+    return checks.charting_sessions(SourceTables(spark, root).chartevents)
+
+
+def patients_per_item_approx(spark, root):
+    """Rows and approximate distinct patients per chart item."""
+    from acuity.plans import checks
+
+    return checks.patients_per_item_approx(SourceTables(spark, root).chartevents)
+
+
+def vital_quantiles_approx(spark, root):
+    """Approximate percentiles of first-day vital signs."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.vital_quantiles_approx(t.icustays, t.chart)
+
+
+def label_items(spark, root):
+    """Chart rows with item labels from the code book's item dictionary."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.label_items(t.chart, checks.item_dictionary(spark))

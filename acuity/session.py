@@ -49,3 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         sc.setCheckpointDir(fallback)
         return fallback
     return None
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage for reuse.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there, so losing an executor does not recompute the upstream
+    plan; without one they are persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
