@@ -393,3 +393,51 @@ def label_items(spark, root):
 
     t = SourceTables(spark, root)
     return checks.label_items(t.chart, checks.item_dictionary(spark))
+
+
+# ----- batch jobs -----------------------------------------------------------
+
+def output_root(spark: SparkSession, job: str, root: str) -> str:
+    """Where a job saves its outputs: the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``) or else the session's warehouse folder, under a
+    name derived from the job and the source folder, so a rerun on the same
+    source resumes and never doubles rows."""
+    import hashlib
+
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    key = hashlib.md5(root.encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/acuity/{job}/{key}"
+
+
+def severity_run(spark, root):
+    """Save the fourteen first-day feature and score tables; one row per table with its count."""
+    from acuity.plans import jobs
+
+    return jobs.severity_run(spark, root, output_root(spark, "severity_run", root))
+
+
+def topic_model_run(spark, root):
+    """Fit and save vocabulary, IDF and topic model on training text; top terms per topic."""
+    from acuity.plans import jobs
+
+    return jobs.topic_model_run(spark, root, output_root(spark, "topic_model_run", root))
+
+
+def logistic_mortality_run(spark, root):
+    """Fit three logistic models, export holdout predictions; AUC on test and holdout."""
+    from acuity.plans import jobs
+
+    topics_out = output_root(spark, "topic_model_run", root)
+    jobs.topic_model_run(spark, root, topics_out)
+    return jobs.logistic_mortality_run(spark, root, output_root(spark, "logistic_run", root),
+                                       topics_out)
+
+
+def svm_mortality_run(spark, root):
+    """Sweep SVM iteration counts 50..100 on three feature sets; AUC of each and the best."""
+    from acuity.plans import jobs
+
+    topics_out = output_root(spark, "topic_model_run", root)
+    jobs.topic_model_run(spark, root, topics_out)
+    return jobs.svm_mortality_run(spark, root, output_root(spark, "svm_run", root), topics_out)

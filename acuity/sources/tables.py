@@ -81,6 +81,10 @@ class SourceTables:
             return self.table(name)
         raise AttributeError(name)
 
+    def override(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` for ``name`` (e.g. a saved typed chart table) from now on."""
+        self._cache[name] = df
+
     @property
     def chart(self) -> DataFrame:
         """Chart events with ``valuenum`` typed as a double (chart ingest)."""
