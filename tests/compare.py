@@ -47,10 +47,11 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(v.timestamp())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "shape")
+                                        and getattr(v, "shape", ()) != ()):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return v.item()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
