@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from acuity.session import materialize
+
 
 def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
             buckets: int = 64) -> DataFrame:
@@ -25,7 +27,9 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
 
     Rows with a NULL score or label are left out.  Returns ``by`` columns,
     ``n`` (rows used), ``positives`` and ``auc`` (NULL when a class is empty).
-    Groups without any usable row are absent.
+    Groups without any usable row are absent.  The per-score table (one row
+    per distinct score and group) is materialised once, since both the
+    quantile sketch and the sums read it.
     """
     by = list(by)
     if not by:
@@ -40,6 +44,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
         F.count(F.lit(1)).alias("_c"),
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col("_y") == 0, 1).otherwise(0)).alias("_neg"))
+    per = materialize(per)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted({b for b in per.approxQuantile("_s", probs, 1.0 / (4 * buckets))
                      if b == b})
