@@ -400,13 +400,16 @@ def label_items(spark, root):
 def output_root(spark: SparkSession, job: str, root: str) -> str:
     """Where a job saves its outputs: the cluster's shared checkpoint folder
     (``spark.checkpoint.dir``) or else the session's warehouse folder, under a
-    name derived from the job and the source folder, so a rerun on the same
-    source resumes and never doubles rows."""
+    name derived from the job, the source folder and the library version, so a
+    rerun of the same code on the same source resumes and never doubles rows,
+    and a new version never reuses an older version's tables."""
     import hashlib
 
+    from acuity import __version__
+
     base = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.conf.get("spark.sql.warehouse.dir"))
-    key = hashlib.md5(root.encode()).hexdigest()[:12]
+    key = hashlib.md5(f"{__version__}:{root}".encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/acuity/{job}/{key}"
 
 

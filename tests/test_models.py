@@ -38,3 +38,27 @@ def test_logistic_outputs(graph):
 def test_dominant_topics_cover_training_documents(graph):
     total = graph.dominant_topic_counts.agg(F.sum("documents")).first()[0]
     assert total == graph.topic_mixture.where("test = 0").count()
+
+
+def test_logistic_recovers_planted_signal(spark):
+    """Made-up examples where death follows topic 0 and sex; held-out AUC must be high."""
+    import random
+
+    from acuity.plans import models as ml
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(600):
+        t0 = rnd.random()
+        topics = [t0] + [(1 - t0) / 49] * 49
+        sex = rnd.randint(0, 1)
+        z = 6 * t0 + 1.5 * sex - 4 + rnd.gauss(0, 0.5)
+        rows.append((i, i, [0, 1, 2][i % 3], float(z > 0), sex, 10, 20, 3, 60.0, topics))
+    table = spark.createDataFrame(rows, "subject_id long, hadm_id long, test int, label double, "
+                                  "sex int, oasis_num int, sapsii_num int, sofa_num int, "
+                                  "age double, topics array<double>")
+    models = ml.logistic_models(table)
+    auc = {(r.feature_set, r.group_name): r.auc
+           for r in ml.compare_logistic(table, ml.logistic_risk(table, models)).collect()}
+    assert auc[("all", "test")] > 0.9 and auc[("all", "holdout")] > 0.9
+    assert auc[("notes", "test")] > 0.8
