@@ -19,8 +19,8 @@ import regex
 WHITE = r"\t-\r\x20\x85\xa0  -     　"
 #: The split pattern of byte-level BPE.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A worker forgets the pieces it remembers beyond this many.
-REMEMBERED = 800_000
+#: A worker forgets the words it remembers beyond this many.
+REMEMBERED = 1_500_000
 
 _SPLIT = regex.compile(SPLIT)
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -43,34 +43,48 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class BytePairs(dict):
-    """Ids of pieces seen so far, as little-endian unsigned 32-bit bytes; new ones are added."""
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+class _Known(dict):
+    """Ids of words seen so far, as little-endian unsigned 32-bit bytes; new ones are added.
+    ``before`` stands before every word of the dictionary; ``parts`` knows words without it."""
 
+    def __init__(self, merge, letters: dict[int, str], before: str = "", parts: _Known | None = None):
         super().__init__()
-        self._merge = Tokenizer.from_str(vocabulary).model.tokenize
-        self._letters = byte_letters()
+        self._merge, self._letters, self._before = merge, letters, before
+        self._parts = self if parts is None else parts
 
-    def __missing__(self, piece: str) -> bytes:
-        parts = _SPLIT.findall(piece)
+    def __missing__(self, word: str) -> bytes:
+        piece = self._before + word
+        parts = () if word.isalpha() else _SPLIT.findall(piece)
         if len(parts) > 1:
-            found = b"".join([self[part] for part in parts])
+            first, *rest = parts
+            found = self[first[len(self._before):]] + b"".join([self._parts[part] for part in rest])
+        elif piece:
+            written = piece if piece.isascii() else piece.encode().decode("latin-1")
+            found = array("I", [t.id for t in self._merge(written.translate(self._letters))]).tobytes()
         else:
-            letters = piece if piece.isascii() else piece.encode().decode("latin-1")
-            merged = self._merge(letters.translate(self._letters))
-            found = array("I", [token.id for token in merged]).tobytes()
-        self[piece] = found
+            found = b""
+        self[word] = found
         return found
 
+
+class BytePairs:
+    """Encodes texts to ids, as little-endian unsigned 32-bit bytes."""
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        merge, letters = Tokenizer.from_str(vocabulary).model.tokenize, byte_letters()
+        self._plain = _Known(merge, letters)
+        self._spaced = _Known(merge, letters, " ", self._plain)
+
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
+        for known in (self._plain, self._spaced):
+            if len(known) > REMEMBERED:
+                known.clear()
         if _WIDE_GAP.search(text):
-            return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+            return b"".join(map(self._plain.__getitem__, _PIECE.findall(text)))
         first, *rest = text.split(" ")
-        return self[first] + b"".join(map(self.__getitem__, [" " + word for word in rest]))
+        return self._plain[first] + b"".join(map(self._spaced.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
