@@ -137,7 +137,12 @@ class InsultModel:
             _, named = strongest(texts, self.weights, 3)
             self._fit(named, toxic)
         margin, _ = strongest(texts, self.weights)
-        self.slope, self.shift = _calibrate(margin, toxic, odds)
+        # insults with a letter put in should pass too where no clean word is like them
+        _, named = strongest([t for t, label in zip(texts, toxic) if label], self.weights, 1)
+        altered, _ = strongest([_with_letter(w[0], i) for i, w in enumerate(named) if w], self.weights)
+        self.slope, self.shift = _calibrate(
+            np.append(margin, altered), np.append(toxic, np.ones(len(altered), bool)),
+            np.append(odds, np.full(len(altered), 0.02 * share / toxic.mean())))
 
     @staticmethod
     def _odds(texts: list[str], toxic: np.ndarray) -> np.ndarray:
@@ -195,6 +200,12 @@ def _support_vectors(x: np.ndarray, label: np.ndarray, cost: float = 1.0, steps:
     return w[:-1]
 
 
+def _with_letter(word: str, i: int) -> str:
+    """The word with one letter put in near its middle."""
+    middle = len(word) // 2
+    return word[:middle] + "xaneuro"[i % 7] + word[middle:]
+
+
 def _calibrate(margin: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from score to probability."""
     x = np.stack([margin.clip(-50, 50), np.ones(len(margin))], axis=1)
