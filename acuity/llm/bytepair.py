@@ -20,7 +20,7 @@ WHITE = r"\t-\r\x20\x85\xa0  -     　"
 #: The split pattern of byte-level BPE.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A worker forgets the words it remembers beyond this many.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 _SPLIT = regex.compile(SPLIT)
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
