@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from acuity.llm.bytepair import byte_pairs, vocabulary_json
-from acuity.session import ensure_checkpoint_dir
+from acuity.session import shared_folder
 
 #: Ids in a block, to the end of the document that reaches it.
 BLOCK = 1_000_000
@@ -165,15 +165,13 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_ids(docs: DataFrame, folder: str | None = None, vocabulary: str | None = None) -> DataFrame:
-    """Writes ``docs`` to a new folder below ``folder``, by default the cluster's shared checkpoint
-    folder, and reads it back with :func:`read_blocks`.
+    """Writes ``docs`` to a new folder below ``folder``, by default the one that the cluster's
+    executors share, and reads it back with :func:`read_blocks`.
 
     Null and empty texts are one id.  Repeated rows are stored like others.  An empty table gives no
     rows.
     """
-    folder = folder or ensure_checkpoint_dir(docs.sparkSession)
-    if not folder:
-        raise ValueError("name a folder that all executors share, or set spark.checkpoint.dir")
+    folder = folder or shared_folder(docs.sparkSession)
     path = f"{folder.rstrip('/')}/token-ids-{uuid.uuid4().hex}"
     write_blocks(docs, path, vocabulary)
     return read_blocks(docs.sparkSession, path)

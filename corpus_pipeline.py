@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.llm import contamination, packing, quality, secrets, simhash
-from acuity.session import ensure_checkpoint_dir
+from acuity.session import shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +56,10 @@ STAGES = [("quality", keep_good), ("near duplicates", drop_near_duplicates),
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``.  Each result is written to a new folder below the
-    shared checkpoint folder and read back, so a lost executor repeats one stage at most."""
-    folder = ensure_checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    """All stages over the documents of ``sf_dir``.  Each result is written to a new folder that all
+    executors share and read back, so a lost executor repeats one stage at most."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    base = f"{folder.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    base = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{base}/{number}")
         docs = spark.read.parquet(f"{base}/{number}")
