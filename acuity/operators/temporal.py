@@ -25,9 +25,10 @@ _CONTEXT = "_is_context"
 def _bucketed_with_context(df: DataFrame, time: str, bucket_seconds: int) -> DataFrame:
     """Each row in its own time bucket, plus a context copy in the next bucket."""
     bucket = F.floor(epoch_seconds(time) / F.lit(bucket_seconds))
-    own = df.withColumn(_BUCKET, bucket).withColumn(_CONTEXT, F.lit(False))
-    ctx = df.withColumn(_BUCKET, bucket + 1).withColumn(_CONTEXT, F.lit(True))
-    return own.unionByName(ctx)
+    copies = F.array(F.struct(bucket.alias("b"), F.lit(False).alias("c")),
+                     F.struct((bucket + 1).alias("b"), F.lit(True).alias("c")))
+    return (df.withColumn("_copy", F.explode(copies))
+            .withColumns({_BUCKET: F.col("_copy.b"), _CONTEXT: F.col("_copy.c")}).drop("_copy"))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], time: str, horizon_seconds: int,
@@ -121,9 +122,8 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
                               F.col(value).cast("double").alias("v")).alias("_r"))
     bucket = F.floor(epoch_seconds("_t") / F.lit(lookback_seconds))
     lb = l.withColumn(_BUCKET, bucket)
-    rb = r.withColumn(_BUCKET, bucket)
-    rb_next = r.withColumn(_BUCKET, bucket + 1)
-    u = lb.unionByName(rb).unionByName(rb_next)
+    rb = r.withColumn(_BUCKET, F.explode(F.array(bucket, bucket + 1)))
+    u = lb.unionByName(rb)
     w = (Window.partitionBy(*keys, _BUCKET).orderBy("_t", "_side", F.col("_r.v").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = u.withColumn("_last", F.last("_r", ignorenulls=True).over(w)).where("_side = 1")

@@ -25,8 +25,21 @@ IDS = ["subject_id", "hadm_id", "icustay_id"]
 DAY = cb.DAY_SECONDS
 
 
-def stays_of(icustays: DataFrame) -> DataFrame:
-    return icustays.select(*IDS, "intime", "outtime", "dbsource")
+def early_chart(icustays: DataFrame, chart: DataFrame) -> DataFrame:
+    """Chart rows that a first-day feature can use: its items, within a day of admission.
+
+    One scan of the long chart table serves ventilation, vital signs, coma
+    scale, masks and weights; each still applies its own window.
+    """
+    codes = {code for c in cb.VITALS for code in c.codes}.union(
+        cb.VENT_SETTING_CODES, (cb.VENT_TYPE_CODE, cb.O2_DEVICE_CODE), cb.GCS_MOTOR_CODES,
+        cb.GCS_VERBAL_CODES, cb.GCS_EYES_CODES, cb.CPAP_CODES, cb.WEIGHT_KG_CODES,
+        (cb.WEIGHT_LB_CODE, cb.WEIGHT_OZ_CODE))
+    rows = chart.where(F.col("itemid").isin(*sorted(codes))).select(
+        *IDS, "charttime", "itemid", "value", "valuenum")
+    stays = icustays.select(F.col("icustay_id").alias("_stay"), "intime")
+    return rows.join(stays, (F.col("icustay_id") == F.col("_stay"))
+                     & within("charttime", "intime", -DAY, DAY), "left_semi")
 
 
 def _every_stay(icustays: DataFrame, per_stay: DataFrame, on: str | list[str] = "icustay_id"
@@ -93,6 +106,16 @@ def vent_episodes(events: DataFrame) -> DataFrame:
         F.min("charttime").alias("starttime"), F.max("charttime").alias("endtime"))
 
 
+def vent_duration_first_day(icustays: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Hours of ventilation inside [intime, intime + 24 h] per stay; 0 without an episode."""
+    end = shifted("intime", DAY)
+    inside = (epoch_seconds(F.least("endtime", end)) - epoch_seconds(F.greatest("starttime", "intime")))
+    hours = (icustays.select("icustay_id", "intime").join(episodes, "icustay_id").where(inside > 0)
+             .groupBy("icustay_id").agg((F.sum(inside) / 3600).alias("hours")))
+    return (_every_stay(icustays, hours)
+            .select(*IDS, F.coalesce("hours", F.lit(0.0)).cast("double").alias("vent_hours")))
+
+
 def vent_first_day(icustays: DataFrame, chart: DataFrame) -> DataFrame:
     """Whether each stay was ventilated on day 1 (speech code 648 does not count)."""
     codes = cb.VENT_SETTING_CODES + (cb.VENT_TYPE_CODE, cb.O2_DEVICE_CODE)

@@ -5,7 +5,8 @@
 object, so a job can persist or save it once and reuse it.  ``override``
 lets a job replace any product by a saved copy, which cuts the plan there
 (see ``jobs``).  Text settings (stop words, vocabulary limits) are
-instance parameters.
+instance parameters.  With ``shared`` the inputs that several scores have in
+common are computed once and kept, instead of once for each use.
 """
 
 from __future__ import annotations
@@ -25,15 +26,21 @@ from acuity.session import materialize
 from acuity.sources.tables import SourceTables
 
 
+#: Kept by a shared graph: the narrowed chart table and what more than one score reads.
+SHARED = frozenset(("early_chart", "vitals_first_day", "labs_first_day", "gcs_first_day",
+                    "urine_first_day", "vent_episodes", "arterial_blood_gas"))
+
+
 class QueryGraph:
     def __init__(self, tables: SourceTables, stopwords=tx.DEFAULT_STOPWORDS,
                  token_stopwords=tx.DEFAULT_TOKEN_STOPWORDS, min_df: int = cb.MIN_DOC_FREQ,
-                 vocab_size: int = cb.VOCAB_SIZE):
+                 vocab_size: int = cb.VOCAB_SIZE, shared: bool = False):
         self.t = tables
         self.stopwords = stopwords
         self.token_stopwords = token_stopwords
         self.min_df = min_df
         self.vocab_size = vocab_size
+        self.shared = shared
         self._built: dict[str, object] = {}
 
     def override(self, name: str, df: DataFrame) -> None:
@@ -43,7 +50,8 @@ class QueryGraph:
         if name.startswith("_") or name not in _BUILDERS:
             raise AttributeError(name)
         if name not in self._built:
-            self._built[name] = _BUILDERS[name](self)
+            built = _BUILDERS[name](self)
+            self._built[name] = materialize(built) if self.shared and name in SHARED else built
         return self._built[name]
 
 
@@ -51,14 +59,15 @@ _BUILDERS = {
     "urine_first_day": lambda g: ft.urine_first_day(g.t.icustays, g.t.outputevents),
     "vent_events": lambda g: ft.vent_events(g.t.chart),
     "vent_episodes": lambda g: ft.vent_episodes(g.vent_events),
-    "vent_first_day": lambda g: ft.vent_first_day(g.t.icustays, g.t.chart),
-    "vitals_first_day": lambda g: ft.vitals_first_day(g.t.icustays, g.t.chart),
+    "early_chart": lambda g: ft.early_chart(g.t.icustays, g.t.chart) if g.shared else g.t.chart,
+    "vent_first_day": lambda g: ft.vent_first_day(g.t.icustays, g.early_chart),
+    "vitals_first_day": lambda g: ft.vitals_first_day(g.t.icustays, g.early_chart),
     "rrt_first_day": lambda g: ft.rrt_first_day(g.t.icustays, g.t.chart, g.t.inputevents_mv,
                                                 g.t.procedureevents_mv),
     "rrt_any_time": lambda g: ft.rrt_any_time(g.t.icustays, g.t.chart, g.t.inputevents_mv,
                                               g.t.procedureevents_mv),
     "labs_first_day": lambda g: ft.labs_first_day(g.t.icustays, g.t.labevents),
-    "gcs_components": lambda g: ft.gcs_components(g.t.icustays, g.t.chart),
+    "gcs_components": lambda g: ft.gcs_components(g.t.icustays, g.early_chart),
     "gcs_series": lambda g: ft.gcs_series(g.gcs_components),
     "gcs_first_day": lambda g: ft.gcs_first_day(g.t.icustays, g.gcs_series),
     "echo_reports": lambda g: ft.echo_reports(g.t.notes),
@@ -74,11 +83,11 @@ _BUILDERS = {
     "icu_death_flag": lambda g: ft.icu_death_flag(g.t.icustays, g.t.admissions),
     "admission_class": lambda g: ft.admission_class(g.t.admissions, g.t.services),
     "comorbidities": lambda g: ft.comorbidities(g.t.diagnoses_icd),
-    "cpap_window": lambda g: ft.cpap_window(g.t.icustays, g.t.chart),
+    "cpap_window": lambda g: ft.cpap_window(g.t.icustays, g.early_chart),
     "pf_ratio_supported": lambda g: ft.pf_ratio_supported(g.arterial_blood_gas, g.vent_episodes,
                                                           g.cpap_window),
     "pf_ratio_by_vent": lambda g: ft.pf_ratio_by_vent(g.arterial_blood_gas, g.vent_episodes),
-    "stay_weight": lambda g: ft.stay_weight(g.t.icustays, g.t.chart, g.echo_reports),
+    "stay_weight": lambda g: ft.stay_weight(g.t.icustays, g.early_chart, g.echo_reports),
     "vasopressor_rates": lambda g: ft.vasopressor_rates(g.t.icustays, g.t.inputevents_cv,
                                                         g.t.inputevents_mv, g.stay_weight),
     "oasis_scores": lambda g: sc.oasis(g.stay_demographics, g.icu_death_flag, g.gcs_first_day,
@@ -126,8 +135,7 @@ _BUILDERS.update({
     "term_counts": lambda g: tx.term_counts(g.document_terms, g.note_vocabulary),
     "idf_weights": lambda g: tx.idf_weights(g.document_index, g.note_vocabulary),
     "tfidf_vectors": lambda g: tx.tfidf_vectors(g.term_counts, g.idf_weights),
-    "document_vectors": lambda g: materialize(tp.document_vectors(
-        g.document_index, g.tfidf_vectors, max(g.vocabulary_size, 1))),
+    "document_vectors": lambda g: materialize(tp.document_vectors(g.note_tokens, g.idf_weights)),
     "topic_lda": _topic_model,
     "topic_model": lambda g: (tp.topic_terms(g.topic_lda) if g.topic_lda is not None
                               else tp.empty_topic_terms(g.t.spark)),

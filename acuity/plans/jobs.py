@@ -13,15 +13,40 @@ import json
 
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.functions import codebook as cb
 from acuity.plans import models as ml
+from acuity.plans import text as tx
+from acuity.plans import topics as tp
 from acuity.plans.graph import SAVED_TABLES, QueryGraph
-from acuity.sources.ingest import chart_ingest_table
+from acuity.session import materialize
+from acuity.sources.ingest import chart_ingest_table, note_ingest
 from acuity.sources.sinks import export_predictions, is_complete, write_table
-from acuity.sources.tables import SourceTables
+from acuity.sources.tables import SourceTables, source_key
+
+
+def claim(spark: SparkSession, root: str, out: str) -> None:
+    """Ties an output folder to one state of the source tables.
+
+    Raises if ``out`` holds the tables of other source files, so a job never
+    returns old results for new data.
+    """
+    key = source_key(spark, root)
+    marker = f"{out}/source_key"
+    if is_complete(spark, marker):
+        if (saved := spark.read.text(marker).first()[0]) != key:
+            raise ValueError(f"{out} holds results of other source files ({saved}, now {key}); "
+                             "name a new output folder")
+    else:
+        write_table(spark.createDataFrame([(key,)], "value string"), marker, fmt="text")
+
+
+def model_is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model has both its parts; Spark ML writes the metadata before the data."""
+    return is_complete(spark, f"{path}/metadata") and is_complete(spark, f"{path}/data")
 
 
 def _save_or_load(spark: SparkSession, df_fn, path: str) -> DataFrame:
@@ -30,7 +55,7 @@ def _save_or_load(spark: SparkSession, df_fn, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def severity_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+def severity_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Source tables → typed chart table → fourteen saved feature and score tables.
 
     Returns one row per saved table with its row count.  The typed chart
@@ -38,12 +63,13 @@ def severity_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     feature reads it; each saved table replaces its plan in the graph, so
     the scores read saved features.
     """
-    tables = SourceTables(spark, root)
+    claim(spark, root, out)
+    tables = SourceTables(spark, root, fmt)
     chart_path = f"{out}/chart_typed"
     if not is_complete(spark, chart_path):
         chart_ingest_table(spark, tables.chartevents, chart_path)
     tables.override("chart", spark.read.parquet(chart_path))
-    g = QueryGraph(tables)
+    g = QueryGraph(tables, shared=True)
     counts = []
     for name in SAVED_TABLES:
         path = f"{out}/{name}"
@@ -53,8 +79,9 @@ def severity_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def _text_graph(spark: SparkSession, root: str, severity_out: str | None) -> QueryGraph:
-    g = QueryGraph(SourceTables(spark, root))
+def _text_graph(spark: SparkSession, root: str, severity_out: str | None, fmt: str = "parquet",
+                stopwords=tx.DEFAULT_STOPWORDS) -> QueryGraph:
+    g = QueryGraph(SourceTables(spark, root, fmt), stopwords=stopwords, shared=True)
     if severity_out:
         for name in ("oasis_scores", "sapsii_scores", "sofa_scores"):
             if is_complete(spark, f"{severity_out}/{name}"):
@@ -62,21 +89,23 @@ def _text_graph(spark: SparkSession, root: str, severity_out: str | None) -> Que
     return g
 
 
-def topic_model_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+def topic_model_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet",
+                    stopwords=tx.DEFAULT_STOPWORDS) -> DataFrame:
     """Split patients, fit vocabulary, IDF and the topic model on training text; save them.
 
     Saves ``vocabulary``, ``idf``, ``lda`` (the fitted model),
     ``topic_mixture``, ``dominant_topic_counts`` and ``topic_top_terms``
     under ``out`` and returns the top-terms report.
     """
-    g = _text_graph(spark, root, None)
+    claim(spark, root, out)
+    g = _text_graph(spark, root, None, fmt, stopwords)
     vocab = _save_or_load(spark, lambda: g.note_vocabulary, f"{out}/vocabulary")
     g.override("note_vocabulary", vocab)
     idf = _save_or_load(spark, lambda: g.idf_weights, f"{out}/idf")
     g.override("idf_weights", idf)
     lda_path = f"{out}/lda"
     if g.vocabulary_size > 0:
-        if is_complete(spark, f"{lda_path}/metadata"):
+        if model_is_complete(spark, lda_path):
             g.override("topic_lda", LocalLDAModel.load(lda_path))
         else:
             g.topic_lda.write().overwrite().save(lda_path)
@@ -88,25 +117,26 @@ def topic_model_run(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def _model_table(spark: SparkSession, root: str, topics_out: str,
-                 severity_out: str | None) -> DataFrame:
-    g = _text_graph(spark, root, severity_out)
+                 severity_out: str | None, fmt: str = "parquet") -> DataFrame:
+    g = _text_graph(spark, root, severity_out, fmt)
     if is_complete(spark, f"{topics_out}/topic_mixture"):
         g.override("topic_mixture", spark.read.parquet(f"{topics_out}/topic_mixture"))
     return g.model_table
 
 
 def logistic_mortality_run(spark: SparkSession, root: str, out: str, topics_out: str,
-                           severity_out: str | None = None) -> DataFrame:
+                           severity_out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Fit logistic models on three feature sets, report AUC, export holdout predictions.
 
     Topic shares come from the saved topic job (``topics_out``); scores from
     the saved severity job when ``severity_out`` is given.
     """
-    table = _model_table(spark, root, topics_out, severity_out)
+    claim(spark, root, out)
+    table = _model_table(spark, root, topics_out, severity_out, fmt)
     models = {}
     for fs in ml.FEATURE_SETS:
         path = f"{out}/models/{fs}"
-        if is_complete(spark, f"{path}/metadata"):
+        if model_is_complete(spark, path):
             models[fs] = LogisticRegressionModel.load(path)
         else:
             models[fs] = ml.fit_logistic(ml.assemble(table.where(F.col("test") == 0), fs))
@@ -120,12 +150,46 @@ def logistic_mortality_run(spark: SparkSession, root: str, out: str, topics_out:
 
 
 def svm_mortality_run(spark: SparkSession, root: str, out: str, topics_out: str,
-                      severity_out: str | None = None) -> DataFrame:
+                      severity_out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Sweep SVM iteration counts 50..100 on three feature sets; AUC of each and the best."""
-    table = _model_table(spark, root, topics_out, severity_out)
+    claim(spark, root, out)
+    table = _model_table(spark, root, topics_out, severity_out, fmt)
     return _save_or_load(spark, lambda: ml.svm_sweep(table), f"{out}/svm_sweep")
 
 
+def note_scoring_run(spark: SparkSession, notes: DataFrame, topics_out: str,
+                     logistic_out: str, stopwords=tx.DEFAULT_STOPWORDS) -> DataFrame:
+    """Topic shares and probability of death for any notes, from saved models; nothing is fitted.
+
+    ``notes`` has the columns of the source table.  One row per patient and
+    admission with an eligible note, whether or not the patient was in the fit;
+    notes without an admission id form a document of their own.  A document
+    without a known word has all-zero shares.
+    """
+    clean = tx.clean_notes(tx.eligible_notes(note_ingest(notes)), stopwords)
+    everyone = clean.select("subject_id").distinct().withColumn("test", F.lit(None).cast("int"))
+    tokens = materialize(tx.note_tokens(tx.admission_documents(clean, everyone)))
+    vocabulary = spark.read.parquet(f"{topics_out}/vocabulary")
+    keys = ["subject_id", "hadm_id"]
+    known = (tokens.select(*keys, F.explode("tokens").alias("term"))
+             .join(F.broadcast(vocabulary.select("term")), "term")
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("known")))
+    if vocabulary.isEmpty():
+        mixtures = tp.zero_mixture(tokens)
+    else:
+        vectors = tp.document_vectors(tokens, spark.read.parquet(f"{topics_out}/idf"))
+        mixtures = tp.topic_mixture(LocalLDAModel.load(f"{topics_out}/lda"), vectors)
+    model = LogisticRegressionModel.load(f"{logistic_out}/models/notes")
+    scored = ml.predict_risk(model, mixtures.withColumn("features", array_to_vector("topics")))
+    t, k, s = tokens.alias("t"), known.alias("k"), scored.alias("s")
+    same = lambda a, b: (F.col(f"{a}.subject_id").eqNullSafe(F.col(f"{b}.subject_id"))
+                         & F.col(f"{a}.hadm_id").eqNullSafe(F.col(f"{b}.hadm_id")))
+    n_known = F.coalesce("k.known", F.lit(0)).cast("bigint")
+    return t.join(k, same("t", "k"), "left").join(s, same("t", "s")).select(
+        "t.subject_id", "t.hadm_id", n_known.alias("known_tokens"),
+        (F.size("t.tokens") - n_known).cast("bigint").alias("unknown_tokens"), "s.topics", "s.probability")
+
+
 def describe(report: DataFrame) -> str:
     """A job report as JSON lines, for logs."""
     return "\n".join(json.dumps(r.asDict(), default=str) for r in report.collect())

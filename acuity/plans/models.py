@@ -6,13 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions import codebook as cb
 from acuity.operators.metrics import roc_auc
+from acuity.session import materialize
 
 FEATURE_SETS = ("all", "notes", "structured")
+#: Training rows in one partition while support vector machines are fitted.
+ROWS_AT_ONCE = 50_000
 GROUP_NAMES = {cb.GROUP_TEST: "test", cb.GROUP_HOLDOUT: "holdout"}
 
 
@@ -24,12 +27,16 @@ def model_table(mixtures: DataFrame, structured: DataFrame) -> DataFrame:
                     *cb.STRUCTURED_COLUMNS, "topics")
 
 
-def assemble(table: DataFrame, feature_set: str) -> DataFrame:
-    """Add ``features``: topic shares then structured inputs, or one of the two."""
+def feature_values(feature_set: str) -> Column:
+    """Topic shares then structured inputs, or one of the two, as an array."""
     structured = F.array(*[F.col(c).cast("double") for c in cb.STRUCTURED_COLUMNS])
-    values = {"all": F.concat(F.col("topics"), structured), "notes": F.col("topics"),
-              "structured": structured}[feature_set]
-    return table.withColumn("features", array_to_vector(values))
+    return {"all": F.concat(F.col("topics"), structured), "notes": F.col("topics"),
+            "structured": structured}[feature_set]
+
+
+def assemble(table: DataFrame, feature_set: str) -> DataFrame:
+    """Add the feature set's values as the vector ``features``."""
+    return table.withColumn("features", array_to_vector(feature_values(feature_set)))
 
 
 def fit_logistic(train: DataFrame, max_iter: int = cb.LOGISTIC_MAX_ITER, reg: float = 0.0):
@@ -102,59 +109,55 @@ def svm_margins(table: DataFrame, iterations: int = max(cb.SVM_ITERATIONS)) -> D
     return out.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
 
 
-def svm_sweep(table: DataFrame, iterations=cb.SVM_ITERATIONS, parallelism: int = 4
+def svm_sweep(table: DataFrame, iterations=cb.SVM_ITERATIONS, parallelism: int = 8
               ) -> DataFrame:
     """AUC of label and margin per feature set and iteration count, and the best count.
 
-    Fits run in increasing iteration order per feature set; once a fit stops
-    before its limit (converged), larger limits give the same model and are
-    not refitted.  Feature sets are fitted concurrently.
+    The largest limit is fitted first; if that fit stops before a limit, the
+    limit gives the same model and is not fitted again.  Fits run concurrently,
+    since each is a chain of small jobs.  The validation rows
+    are then scored once for all models: a model is its coefficients, so a
+    margin is a sum of products.
     """
     spark = table.sparkSession
-    train = table.where(F.col("test") == cb.GROUP_TRAIN).persist()
-    valid = table.where(F.col("test") == cb.GROUP_TEST).persist()
-    n_valid = valid.count()
-
-    def sweep(fs: str):
-        tr, va = assemble(train, fs), assemble(valid, fs)
-        parts, model, converged_at = [], None, None
-        for it in iterations:
-            if converged_at is None:
-                model = _svm(it).fit(tr)
-                if model.summary.totalIterations < it:
-                    converged_at = it
-            scored = model.transform(va).select(
-                F.lit(fs).alias("feature_set"), F.lit(it).alias("iterations"), "label",
-                vector_to_array("rawPrediction")[1].alias("margin"), "prediction")
-            parts.append(scored)
-        return parts
+    train = table.where(F.col("test") == cb.GROUP_TRAIN)
+    # every step of a fit is a job over the training rows, so few partitions save most of its time
+    train = train.repartition(1 + train.count() // ROWS_AT_ONCE).persist()
+    valid = table.where(F.col("test") == cb.GROUP_TEST)
+
+    def fit(job: tuple[str, int]):
+        return _svm(job[1]).fit(assemble(train, job[0]))
 
+    grid = [(fs, limit) for fs in FEATURE_SETS for limit in iterations]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(sweep, FEATURE_SETS))
-        scored = None
-        for parts in results:
-            for p in parts:
-                scored = p if scored is None else scored.unionByName(p)
-        scored = scored.persist()
-        scored.count()
-        by = ["feature_set", "iterations"]
-        a_label = roc_auc(scored, "prediction", "label", by=by).select(
-            *by, F.col("auc").alias("auc_label"))
-        a_margin = roc_auc(scored, "margin", "label", by=by).select(
-            *by, F.col("auc").alias("auc_margin"))
-        grid = spark.createDataFrame([(fs, it) for fs in FEATURE_SETS for it in iterations],
-                                     "feature_set string, iterations int")
-        res = (grid.join(a_label, by, "left").join(a_margin, by, "left")
-               .withColumn("n_valid", F.lit(n_valid).cast("bigint")))
-        best = (res.groupBy("feature_set").agg(F.min(F.struct(
-            F.coalesce(-F.col("auc_margin"), F.lit(float("inf"))).alias("neg_auc"),
-            F.col("iterations"))).alias("b"))
-            .select("feature_set", F.col("b.iterations").alias("_best")))
-        out = res.join(best, "feature_set").select(
-            "feature_set", F.col("iterations").cast("int"), "n_valid", "auc_label",
-            "auc_margin", (F.col("iterations") == F.col("_best")).alias("is_best"))
-        return out
+            last = dict(zip(FEATURE_SETS, pool.map(fit, [(fs, max(iterations)) for fs in FEATURE_SETS])))
+            steps = {fs: model.summary().totalIterations for fs, model in last.items()}
+            short = [(fs, limit) for fs, limit in grid if limit < min(steps[fs], max(iterations))]
+            fitted = dict(zip(short, pool.map(fit, short)))
+        models = [(job, fitted.get(job, last[job[0]])) for job in grid]
+        fits = [(*job, m.coefficients.toArray().tolist(), m.intercept) for job, m in models]
     finally:
         train.unpersist()
-        valid.unpersist()
+    models = spark.createDataFrame(
+        fits, "feature_set string, iterations int, weights array<double>, intercept double")
+    inputs = valid.select("label", F.explode(F.array(*[
+        F.struct(F.lit(fs).alias("feature_set"), feature_values(fs).alias("x"))
+        for fs in FEATURE_SETS])).alias("i")).select("label", "i.*")
+    margin = F.col("intercept") + F.aggregate(
+        F.zip_with("x", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, v: total + v)
+    scored = materialize(inputs.join(F.broadcast(models), "feature_set").select(
+        "feature_set", "iterations", "label", margin.alias("margin"),
+        F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction")))
+    by = ["feature_set", "iterations"]
+    aucs = [roc_auc(scored, score, "label", by=by).select(*by, F.col("auc").alias(name))
+            for score, name in (("prediction", "auc_label"), ("margin", "auc_margin"))]
+    res = (models.select(*by).join(aucs[0], by, "left").join(aucs[1], by, "left")
+           .withColumn("n_valid", F.lit(valid.count()).cast("bigint")))
+    best = (res.groupBy("feature_set").agg(F.min(F.struct(
+        F.coalesce(-F.col("auc_margin"), F.lit(float("inf"))).alias("neg_auc"),
+        F.col("iterations"))).alias("b"))
+        .select("feature_set", F.col("b.iterations").alias("_best")))
+    return res.join(best, "feature_set").select(
+        "feature_set", F.col("iterations").cast("int"), "n_valid", "auc_label",
+        "auc_margin", (F.col("iterations") == F.col("_best")).alias("is_best"))

@@ -116,21 +116,42 @@ def sofa(icustays: DataFrame, pf_by_vent: DataFrame, labs: DataFrame, vaso: Data
     return scored.select(*IDS, total(list(bands)).cast("int").alias("sofa"), *bands)
 
 
+SCORE_NAMES = ("oasis", "sapsii", "sofa")
+
+
+def _labelled_scores(oasis_scores: DataFrame, sapsii_scores: DataFrame, sofa_scores: DataFrame,
+                     admissions: DataFrame) -> DataFrame:
+    """Every stay's three scores with the admission's in-hospital death."""
+    label = admissions.select("hadm_id", F.col("hospital_expire_flag").alias("label"))
+    scores = (F.col("oasis_prob"), F.col("sapsii_prob"), F.col("sofa").cast("double"))
+    parts = [df.join(label, "hadm_id").select(
+        "icustay_id", F.lit(name).alias("score_name"), score.alias("score"), "label")
+        for name, df, score in zip(SCORE_NAMES, (oasis_scores, sapsii_scores, sofa_scores), scores)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def score_auc_by_careunit(icustays: DataFrame, oasis_scores: DataFrame, sapsii_scores: DataFrame,
+                          sofa_scores: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Exact ROC AUC of each score within each first care unit; a missing unit is one of its own."""
+    missing = F.col("careunit").isNull().alias("no_unit")
+    unit = F.coalesce("careunit", F.lit("")).alias("unit")
+    units = icustays.select("icustay_id", F.col("first_careunit").alias("careunit"))
+    scored = (_labelled_scores(oasis_scores, sapsii_scores, sofa_scores, admissions)
+              .join(units, "icustay_id").select("score_name", "score", "label", unit, missing))
+    keys = ["unit", "no_unit", "score_name"]
+    grid = units.select("careunit").distinct().select(
+        "careunit", unit, missing, F.explode(F.array(*map(F.lit, SCORE_NAMES))).alias("score_name"))
+    return (grid.join(roc_auc(scored, "score", "label", by=keys), keys, "left")
+            .select("careunit", "score_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+                    F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"), "auc"))
+
+
 def score_auc(oasis_scores: DataFrame, sapsii_scores: DataFrame, sofa_scores: DataFrame,
               admissions: DataFrame) -> DataFrame:
     """Exact ROC AUC of each score against the admission's in-hospital death."""
-    label = admissions.select("hadm_id", F.col("hospital_expire_flag").alias("label"))
-    parts = [
-        ("oasis", oasis_scores.select("hadm_id", F.col("oasis_prob").alias("score"))),
-        ("sapsii", sapsii_scores.select("hadm_id", F.col("sapsii_prob").alias("score"))),
-        ("sofa", sofa_scores.select("hadm_id", F.col("sofa").cast("double").alias("score"))),
-    ]
-    scored = None
-    for name, df in parts:
-        part = df.join(label, "hadm_id").select(F.lit(name).alias("score_name"), "score", "label")
-        scored = part if scored is None else scored.unionByName(part)
+    scored = _labelled_scores(oasis_scores, sapsii_scores, sofa_scores, admissions)
     aucs = roc_auc(scored, "score", "label", by=["score_name"])
-    names = scored.sparkSession.createDataFrame([(n,) for n, _ in parts], "score_name string")
+    names = scored.sparkSession.createDataFrame([(n,) for n in SCORE_NAMES], "score_name string")
     return (names.join(aucs, "score_name", "left")
             .select("score_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"), "auc"))

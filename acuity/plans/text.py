@@ -33,13 +33,12 @@ DOC_KEYS = ["subject_id", "hadm_id"]
 
 
 def load_stopwords(spark, path: str, extra: Sequence[str] = cb.EXTRA_STOPWORDS) -> list[str]:
-    """Stop words from a text file (one per line) plus ``extra``, without duplicates.
+    """Stop words from a text file, its distinct lines as they stand, plus ``extra``.
 
-    The list is small by nature and becomes a literal array in the cleaning
-    expression.
+    Tokens are lower-case, so a line with a capital removes nothing.  The list
+    is small by nature and becomes a literal in the cleaning expression.
     """
-    words = [r.value.strip().lower() for r in spark.read.text(path).distinct().collect()]
-    return sorted({w for w in words if w} | set(extra))
+    return sorted({r.value for r in spark.read.text(path).collect()} | set(extra))
 
 
 def eligible_notes(notes: DataFrame) -> DataFrame:
@@ -52,8 +51,25 @@ def eligible_notes(notes: DataFrame) -> DataFrame:
 
 
 def _stop_filter(tokens: F.Column, stopwords: Sequence[str]) -> F.Column:
-    stop = F.array(*[F.lit(w) for w in sorted(set(stopwords))])
-    return F.filter(tokens, lambda x: ~F.array_contains(stop, x))
+    stop = sorted(set(stopwords))
+    return F.filter(tokens, lambda x: ~x.isin(stop))
+
+
+def _letter_tokens(text: str) -> F.Column:
+    """Lower-case letter runs of a note, split at single spaces."""
+    letters = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[^a-zA-Z]", " ")
+    no_marks = F.rtrim(F.regexp_replace(letters, "NEWLINE", " "))
+    return F.transform(F.split(no_marks, " "), lambda x: F.lower(x))
+
+
+def stop_word_report(eligible: DataFrame, stopwords: Sequence[str]) -> DataFrame:
+    """How many notes and tokens each stop word is found in, before any word is removed."""
+    words = eligible.sparkSession.createDataFrame([(w,) for w in sorted(set(stopwords))], "word string")
+    found = (eligible.select("row_id", F.explode(_letter_tokens("text_flat")).alias("word"))
+             .where(F.col("word").isin(sorted(set(stopwords))))
+             .groupBy("word", "row_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("notes"), F.sum("n").alias("occurrences")))
+    return words.join(found, "word", "left").na.fill(0, ["notes", "occurrences"])
 
 
 def clean_notes(eligible: DataFrame, stopwords: Sequence[str] = DEFAULT_STOPWORDS,
@@ -63,11 +79,7 @@ def clean_notes(eligible: DataFrame, stopwords: Sequence[str] = DEFAULT_STOPWORD
     Runs of spaces leave empty tokens, which count toward the minimum and are
     kept (so they show as double spaces).
     """
-    t = F.coalesce(F.col("text_flat"), F.lit(""))
-    letters = F.regexp_replace(t, "[^a-zA-Z]", " ")
-    no_marks = F.rtrim(F.regexp_replace(letters, "NEWLINE", " "))
-    tokens = F.transform(F.split(no_marks, " "), lambda x: F.lower(x))
-    kept = _stop_filter(tokens, stopwords)
+    kept = _stop_filter(_letter_tokens("text_flat"), stopwords)
     clean = F.when(F.size(kept) > min_tokens, F.array_join(kept, " ")).otherwise(F.lit(""))
     return eligible.select("row_id", "subject_id", "hadm_id", "storetime", clean.alias("clean"))
 

@@ -1,49 +1,57 @@
 """Topic model: LDA on TF-IDF document vectors, mixtures and reports.
 
-A document's sparse vector is assembled from its (term_index, weight) rows;
-one document holds at most one entry per vocabulary term, so the gathered
-list is bounded by the vocabulary size.  The topic-term matrix lives on the
-driver (vocabulary × topics doubles), as in MLlib's LDA.
+Documents become vectors from their tokens, so one without an admission id
+keeps its text.  The vocabulary, bounded by its size parameter, and the
+topic-term matrix (vocabulary × topics doubles) live on the driver, as in
+MLlib's LDA.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acuity.functions import codebook as cb
 
 DOC_KEYS = ["subject_id", "hadm_id"]
+#: Training documents in one partition of a topic fit, on average.
+FITTED_AT_ONCE = 2_000
 
 
-def _sparse(size: int):
-    def build(entries):
-        entries = sorted((e["term_index"], e["weight"]) for e in (entries or []))
-        return SparseVector(size, [i for i, _ in entries], [w for _, w in entries])
+def text_chain(idf: DataFrame) -> PipelineModel:
+    """Turns ``tokens`` into term ``counts`` and TF-IDF ``features`` over the fitted terms."""
+    rows = idf.orderBy("term_index").select("term", "idf").collect()
+    return PipelineModel([
+        CountVectorizerModel.from_vocabulary([r["term"] for r in rows], "tokens", "counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense([r["idf"] for r in rows]),
+                           inputCol="counts", outputCol="features")])
 
-    return F.udf(build, VectorUDT())
 
-
-def document_vectors(docs: DataFrame, weights: DataFrame, vocab_size: int,
-                     weight_col: str = "tfidf") -> DataFrame:
-    """Sparse vector per document (every row of ``docs``; empty vector without terms)."""
-    gathered = weights.groupBy(*DOC_KEYS).agg(F.collect_list(F.struct(
-        F.col("term_index"), F.col(weight_col).cast("double").alias("weight"))).alias("e"))
-    j = docs.join(gathered, DOC_KEYS, "left")
-    return j.select(*[c for c in docs.columns], _sparse(vocab_size)(F.col("e")).alias("features"))
+def document_vectors(tokens: DataFrame, idf: DataFrame) -> DataFrame:
+    """TF-IDF vector of every document of ``tokens`` (empty without vocabulary terms)."""
+    return text_chain(idf).transform(tokens).select(*DOC_KEYS, "test", "features")
 
 
 def fit_topics(train_vectors: DataFrame, k: int = cb.TOPICS,
                max_iter: int = cb.TOPIC_ITERATIONS, alpha: float = cb.DOC_CONCENTRATION,
                beta: float = cb.TOPIC_CONCENTRATION, seed: int = cb.TOPIC_SEED) -> LocalLDAModel:
-    """Fit LDA (online variational Bayes on full batches) with a fixed seed."""
+    """Fit LDA (online variational Bayes on full batches) with a fixed seed.
+
+    The start values of a document's topics depend on its place, so documents
+    are dealt to partitions by their keys and sorted there: the same
+    documents give the same model in whatever order they arrive.
+    """
     lda = LDA(k=k, maxIter=max_iter, docConcentration=[alpha], topicConcentration=beta,
               seed=seed, optimizer="online", subsamplingRate=1.0,
               optimizeDocConcentration=False, featuresCol="features")
-    cached = train_vectors.select("features").persist()
+    parts = 1 + train_vectors.count() // FITTED_AT_ONCE
+    cached = (train_vectors.repartition(parts, *DOC_KEYS).sortWithinPartitions(*DOC_KEYS)
+              .select("features").persist())
     try:
         return lda.fit(cached)
     finally:
@@ -94,3 +102,19 @@ def zero_mixture(doc_index: DataFrame, k: int = cb.TOPICS) -> DataFrame:
     """All-zero topic shares per document, for an empty vocabulary."""
     zeros = F.array_repeat(F.lit(0.0), k)
     return doc_index.select(*DOC_KEYS, "test", zeros.alias("topics"))
+
+
+def topic_mortality(table: DataFrame, top_terms: DataFrame, k: int = cb.TOPICS) -> DataFrame:
+    """Share-weighted in-hospital death rate of each topic, with its top terms."""
+    spark = table.sparkSession
+    shares = table.select("label", F.posexplode("topics").alias("topic", "share"))
+    rates = shares.groupBy("topic").agg(F.sum("share").alias("weight"),
+                                        F.sum(F.col("share") * F.col("label")).alias("deaths"))
+    terms = top_terms.groupBy("topic").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("term_rank", "term"))), lambda t: t["term"]).alias("terms"))
+    topics = spark.range(k).select(F.col("id").cast("int").alias("topic"))
+    return (topics.join(rates, "topic", "left").join(terms, "topic", "left")
+            .select("topic", F.coalesce("weight", F.lit(0.0)).alias("weight"),
+                    F.when(F.col("weight") > 0, F.least(F.col("deaths") / F.col("weight"), F.lit(1.0)))
+                    .alias("death_rate"),
+                    F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))

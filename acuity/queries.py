@@ -12,23 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acuity import __version__
 from acuity.plans import features as ft
 from acuity.plans.graph import QueryGraph
 from acuity.sources.ingest import chart_ingest as _chart_ingest
 from acuity.sources.ingest import note_ingest as _note_ingest
-from acuity.sources.tables import SourceTables
+from acuity.session import shared_folder
+from acuity.sources.tables import SourceTables, source_key
 
 
 def _graph(spark: SparkSession, root: str) -> QueryGraph:
     return QueryGraph(SourceTables(spark, root))
 
 
-def _typed(df: DataFrame, ddl: str) -> DataFrame:
-    """Select and cast to a result's declared columns."""
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromDDL(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _scores(spark: SparkSession, root: str) -> QueryGraph:
+    """A graph that computes what several scores have in common once."""
+    return QueryGraph(SourceTables(spark, root), shared=True)
 
 
 # ----- ingest ---------------------------------------------------------------
@@ -65,6 +64,12 @@ def vent_first_day(spark, root):
     return _graph(spark, root).vent_first_day
 
 
+def vent_duration_first_day(spark, root):
+    """Hours of mechanical ventilation inside the first day of each ICU stay."""
+    g = _graph(spark, root)
+    return ft.vent_duration_first_day(g.t.icustays, g.vent_episodes)
+
+
 def vitals_first_day(spark, root):
     """Day-1 minimum and maximum of eight vital signs per ICU stay."""
     return _graph(spark, root).vitals_first_day
@@ -181,17 +186,17 @@ def vasopressor_rates(spark, root):
 
 def oasis_scores(spark, root):
     """OASIS components, total and probability of death per ICU stay."""
-    return _graph(spark, root).oasis_scores
+    return _scores(spark, root).oasis_scores
 
 
 def sapsii_scores(spark, root):
     """SAPS II components, total and probability of death per ICU stay."""
-    return _graph(spark, root).sapsii_scores
+    return _scores(spark, root).sapsii_scores
 
 
 def sofa_scores(spark, root):
     """SOFA organ scores and total per ICU stay."""
-    return _graph(spark, root).sofa_scores
+    return _scores(spark, root).sofa_scores
 
 
 # ----- cohort ---------------------------------------------------------------
@@ -208,12 +213,12 @@ def first_icu_stay(spark, root):
 
 def admission_scores(spark, root):
     """Admissions with their first stay's three scores, gender, age and length of stay."""
-    return _graph(spark, root).admission_scores
+    return _scores(spark, root).admission_scores
 
 
 def structured_features(spark, root):
     """Structured model inputs and death label per admission of a grouped patient."""
-    return _graph(spark, root).structured_features
+    return _scores(spark, root).structured_features
 
 
 # ----- text and topics ------------------------------------------------------
@@ -287,22 +292,22 @@ def topic_top_terms(spark, root):
 
 def model_table(spark, root):
     """Labelled examples for the mortality models."""
-    return _graph(spark, root).model_table
+    return _scores(spark, root).model_table
 
 
 def logistic_risk(spark, root):
     """Predicted death probability per test and holdout admission, three models."""
-    return _graph(spark, root).logistic_risk
+    return _scores(spark, root).logistic_risk
 
 
 def svm_margins(spark, root):
     """SVM class and margin per validation admission, three feature sets."""
-    return _graph(spark, root).svm_margins
+    return _scores(spark, root).svm_margins
 
 
 def holdout_predictions(spark, root):
     """Death probabilities of holdout admissions from the all-features model."""
-    risk = _graph(spark, root).logistic_risk
+    risk = _scores(spark, root).logistic_risk
     return risk.where((F.col("feature_set") == "all") & (F.col("test") == 2)).select(
         F.col("subject_id").cast("bigint"), "probability")
 
@@ -313,7 +318,7 @@ def score_auc(spark, root):
     """Exact ROC AUC of OASIS, SAPS II and SOFA against in-hospital death."""
     from acuity.plans.scores import score_auc as auc
 
-    g = _graph(spark, root)
+    g = _scores(spark, root)
     return auc(g.oasis_scores, g.sapsii_scores, g.sofa_scores, g.t.admissions)
 
 
@@ -321,7 +326,7 @@ def careunit_score_summary(spark, root):
     """Mean severity and observed death rate per first care unit."""
     from acuity.plans.scores import careunit_score_summary as summary
 
-    g = _graph(spark, root)
+    g = _scores(spark, root)
     return summary(g.t.icustays, g.oasis_scores, g.sapsii_scores, g.sofa_scores)
 
 
@@ -329,7 +334,23 @@ def oasis_calibration(spark, root):
     """Predicted against observed death in ten OASIS probability bands."""
     from acuity.plans.scores import oasis_calibration as calibration
 
-    return calibration(_graph(spark, root).oasis_scores)
+    return calibration(_scores(spark, root).oasis_scores)
+
+
+def score_auc_by_careunit(spark, root):
+    """Exact ROC AUC of the three scores within each first care unit."""
+    from acuity.plans.scores import score_auc_by_careunit as auc
+
+    g = _scores(spark, root)
+    return auc(g.t.icustays, g.oasis_scores, g.sapsii_scores, g.sofa_scores, g.t.admissions)
+
+
+def topic_mortality(spark, root):
+    """In-hospital death rate of each note topic, with its top words."""
+    from acuity.plans.topics import topic_mortality as mortality
+
+    g = _scores(spark, root)
+    return mortality(g.model_table, g.topic_top_terms)
 
 
 # ----- checks ---------------------------------------------------------------
@@ -398,19 +419,10 @@ def label_items(spark, root):
 # ----- batch jobs -----------------------------------------------------------
 
 def output_root(spark: SparkSession, job: str, root: str) -> str:
-    """Where a job saves its outputs: the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``) or else the session's warehouse folder, under a
-    name derived from the job, the source folder and the library version, so a
-    rerun of the same code on the same source resumes and never doubles rows,
-    and a new version never reuses an older version's tables."""
-    import hashlib
-
-    from acuity import __version__
-
-    base = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    key = hashlib.md5(f"{__version__}:{root}".encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/acuity/{job}/{key}"
+    """Where a job saves its outputs: below the folder that driver and executors share, under a key
+    of the job's library version and the source files.  A rerun on the same files resumes and never
+    doubles rows; changed files or a new version start afresh."""
+    return f"{shared_folder(spark)}/acuity/{job}/{__version__}-{source_key(spark, root)}"
 
 
 def severity_run(spark, root):
@@ -444,3 +456,13 @@ def svm_mortality_run(spark, root):
     topics_out = output_root(spark, "topic_model_run", root)
     jobs.topic_model_run(spark, root, topics_out)
     return jobs.svm_mortality_run(spark, root, output_root(spark, "svm_run", root), topics_out)
+
+
+def note_scoring_run(spark, root):
+    """Score notes with the saved text and mortality models; no model is fitted for them."""
+    from acuity.plans import jobs
+
+    logistic_mortality_run(spark, root)  # saves the models, or finds them saved
+    return jobs.note_scoring_run(spark, SourceTables(spark, root).noteevents,
+                                 output_root(spark, "topic_model_run", root),
+                                 output_root(spark, "logistic_run", root))

@@ -51,6 +51,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see, for saved tables: the cluster's checkpoint
+    folder, or else its warehouse."""
+    return (ensure_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage for reuse.
 

@@ -9,6 +9,8 @@ two columns of ``chartevents`` reads two columns.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,20 +38,33 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
-                   null_value: str | None = None) -> DataFrame:
+                   null_value: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header under a fixed schema.
 
-    Quoted fields may span lines; an embedded quote is written twice.  With
-    ``null_value`` (e.g. ``"null"`` for saved result tables) that text reads as
-    NULL.
+    An embedded quote is written twice.  With ``multi_line`` quoted fields may
+    span lines, and a file is read by one task; without it large files are
+    split.  With ``null_value`` (e.g. ``"null"`` for saved result tables) that
+    text reads as NULL.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"').option("mode", "PERMISSIVE"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.schema(schema).csv(path)
 
 
+def source_key(spark: SparkSession, root: str) -> str:
+    """A short key of an extract's files: their names, sizes and times of change.  It changes when
+    any table is replaced, in every store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.md5(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
 class SourceTables:
     """The source tables of one extract, read lazily under declared schemas.
 
@@ -70,7 +85,8 @@ class SourceTables:
         if name not in self._cache:
             declared = schemas.schema(name)
             if self.fmt == "csv":
-                df = read_typed_csv(self.spark, self.path(name), declared)
+                df = read_typed_csv(self.spark, self.path(name), declared,
+                                    multi_line=name == "noteevents")
             else:
                 df = conform(self.spark.read.parquet(self.path(name)), declared)
             self._cache[name] = df
