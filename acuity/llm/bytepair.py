@@ -20,7 +20,7 @@ WHITE = r"\t-\r\x20\x85\xa0  -     　"
 #: The split pattern of byte-level BPE.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A worker forgets the words it remembers beyond this many.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 _SPLIT = regex.compile(SPLIT)
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -70,16 +70,17 @@ class _Known(dict):
 class BytePairs:
     """Encodes texts to ids, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         merge, letters = Tokenizer.from_str(vocabulary).model.tokenize, byte_letters()
+        self._remembered = remembered
         self._plain = _Known(merge, letters)
         self._spaced = _Known(merge, letters, " ", self._plain)
 
     def encode(self, text: str) -> bytes:
         for known in (self._plain, self._spaced):
-            if len(known) > REMEMBERED:
+            if len(known) > self._remembered:
                 known.clear()
         if _WIDE_GAP.search(text):
             return b"".join(map(self._plain.__getitem__, _PIECE.findall(text)))
@@ -88,6 +89,6 @@ class BytePairs:
 
 
 @lru_cache(maxsize=1)
-def byte_pairs(vocabulary: str) -> BytePairs:
+def byte_pairs(vocabulary: str, remembered: int = REMEMBERED) -> BytePairs:
     """The worker's own encoder, kept between tasks."""
-    return BytePairs(vocabulary)
+    return BytePairs(vocabulary, remembered)

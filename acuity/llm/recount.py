@@ -99,7 +99,8 @@ def recounted(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     @F.pandas_udf("tokens_before bigint, n_tokens bigint, n_chars bigint, encoded_chars bigint")
     def apply(texts: pd.Series, trees: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
-        rows, pairs = [], byte_pairs(vocabulary)
+        # these workers run beside those that build the trees, and encode little
+        rows, pairs = [], byte_pairs(vocabulary, 60_000)
         for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], edits):
             text, tree, encoded = text or "", CountTree(list(chars), list(tokens)), 0
             before = tree.tokens[1]
