@@ -88,28 +88,39 @@ def with_trees(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.withColumn("tree", build("text"))
 
 
+def _after_edits(text: str | None, tree: CountTree, edits, pairs: BytePairs) -> tuple[int, int, int, int]:
+    text, encoded, before = text or "", 0, tree.tokens[1]
+    for change in edits if edits is not None else ():
+        start = min(max(0, change["start"]), len(text))
+        end = min(max(start, change["end"]), len(text))
+        text, n = tree.edit(text, start, end, change["put"] or "", pairs)
+        encoded += n
+    return before, tree.tokens[1], len(text), encoded
+
+
 def recounted(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, tokens_before, n_tokens, n_chars, encoded_chars) after each document's edits.
 
-    ``docs`` has doc_id, text, its ``tree`` and ``edits``, an array<struct<start, end, put>> applied
-    in order, each to the text that the last one left.  Positions beyond the text mean its end, an
-    end before the start inserts, and a null array or a null ``put`` changes or adds nothing.
+    ``docs`` has doc_id, text and ``edits``, an array<struct<start, end, put>> applied in order, each
+    to the text that the last one left.  Its column ``tree`` from :func:`with_trees` is used if it is
+    there; else the trees are built first.  Positions beyond the text mean its end, an end before the
+    start inserts, and a null array or a null ``put`` changes or adds nothing.
     """
     vocabulary = vocabulary or vocabulary_json()
-
-    @F.pandas_udf("tokens_before bigint, n_tokens bigint, n_chars bigint, encoded_chars bigint")
-    def apply(texts: pd.Series, trees: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
-        # these workers run beside those that build the trees, and encode little
-        rows, pairs = [], byte_pairs(vocabulary, 60_000)
-        for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], edits):
-            text, tree, encoded = text or "", CountTree(list(chars), list(tokens)), 0
-            before = tree.tokens[1]
-            for change in changes if changes is not None else ():
-                start = min(max(0, change["start"]), len(text))
-                end = min(max(start, change["end"]), len(text))
-                text, n = tree.edit(text, start, end, change["put"] or "", pairs)
-                encoded += n
-            rows.append((before, tree.tokens[1], len(text), encoded))
-        return pd.DataFrame(rows, columns=["tokens_before", "n_tokens", "n_chars", "encoded_chars"])
-
-    return docs.select("doc_id", apply("text", "tree", "edits").alias("r")).select("doc_id", "r.*")
+    columns = ["tokens_before", "n_tokens", "n_chars", "encoded_chars"]
+    result = ", ".join(f"{c} bigint" for c in columns)
+
+    @F.pandas_udf(result)
+    def follow(texts: pd.Series, edits: pd.Series, trees: pd.DataFrame) -> pd.DataFrame:
+        pairs = byte_pairs(vocabulary)
+        held = (CountTree(list(c), list(t)) for c, t in zip(trees["chars"], trees["tokens"]))
+        return pd.DataFrame([_after_edits(*row, pairs) for row in zip(texts, held, edits)], columns=columns)
+
+    @F.pandas_udf(result)
+    def build_and_follow(texts: pd.Series, edits: pd.Series) -> pd.DataFrame:
+        pairs = byte_pairs(vocabulary)
+        built = (CountTree.of(t or "", pairs) for t in texts)
+        return pd.DataFrame([_after_edits(*row, pairs) for row in zip(texts, built, edits)], columns=columns)
+
+    counts = follow("text", "edits", "tree") if "tree" in docs.columns else build_and_follow("text", "edits")
+    return docs.select("doc_id", counts.alias("r")).select("doc_id", "r.*")
