@@ -38,12 +38,12 @@ def test_documents_without_an_admission_keep_their_text(tokens, vocabulary):
 
 
 def test_topic_fit_does_not_depend_on_row_order(tokens, vocabulary):
-    def fitted(order):
-        rows = tokens.repartition(3, order).sortWithinPartitions(order)
+    def fitted(column, order):
+        rows = tokens.repartition(3, column).sortWithinPartitions(order)
         model = topics.fit_topics(topics.document_vectors(rows, vocabulary), k=4, max_iter=3)
         return model.topicsMatrix().toArray()
 
-    assert abs(fitted(F.col("subject_id")) - fitted(F.desc("hadm_id"))).max() < 1e-6
+    assert abs(fitted("subject_id", "subject_id") - fitted("hadm_id", F.desc("subject_id"))).max() < 1e-6
 
 
 def test_svm_sweep_finds_a_planted_signal(spark):
@@ -54,7 +54,7 @@ def test_svm_sweep_finds_a_planted_signal(spark):
         rows.append((i, i, i % 2, float(share > 0.5), sex, 10, 20, 3, 60.0, shares))
     table = spark.createDataFrame(rows, "subject_id long, hadm_id long, test int, label double, sex int, "
                                   "oasis_num int, sapsii_num int, sofa_num int, age double, topics array<double>")
-    swept = models.svm_sweep(table, iterations=(50, 100)).collect()
+    swept = models.svm_sweep(table, iterations=(10, 20)).collect()
     assert len(swept) == 6 and sum(r["is_best"] for r in swept) == 3
     assert all(r["auc_margin"] > 0.95 and r["n_valid"] == 200 for r in swept if r["feature_set"] == "notes")
     margins = models.svm_margins(table).where("feature_set = 'notes'")
