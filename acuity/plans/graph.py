@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from acuity.functions import codebook as cb
 from acuity.plans import cohort as co
+from acuity.plans import daily
 from acuity.plans import features as ft
 from acuity.plans import models as ml
 from acuity.plans import scores as sc
@@ -100,6 +101,9 @@ _BUILDERS = {
     "sofa_scores": lambda g: sc.sofa(g.t.icustays, g.pf_ratio_by_vent, g.labs_first_day,
                                      g.vasopressor_rates, g.vitals_first_day, g.gcs_first_day,
                                      g.urine_first_day),
+    "daily_sofa": lambda g: daily.daily_sofa(g.t.icustays, g.t.chart, g.t.labevents, g.t.outputevents,
+                                             g.t.inputevents_cv, g.t.inputevents_mv, g.stay_weight,
+                                             g.vent_episodes),
 }
 
 

@@ -199,6 +199,11 @@ def sofa_scores(spark, root):
     return _scores(spark, root).sofa_scores
 
 
+def daily_sofa(spark, root):
+    """SOFA per ICU stay and day of the stay."""
+    return _graph(spark, root).daily_sofa
+
+
 # ----- cohort ---------------------------------------------------------------
 
 def patient_groups(spark, root):
