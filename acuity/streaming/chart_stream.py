@@ -10,9 +10,10 @@ unfinished batch:
   aggregates in Spark's state store (no watermark, so rows days late still
   count) and write each batch's changed stays to ``updates/batch=<id>``,
   overwriting on replay; the current table is the latest update per stay.
-* ``stream_vent_episodes`` appends each batch's ventilation rows and
-  recomputes the episodes of the stays it touched, so a late row can split
-  or merge episodes; the current table takes each stay's latest recompute.
+* ``stream_vent_episodes`` keeps ventilation rows in parts by a hash of the
+  stay.  A batch reads only the parts of the stays it brings rows for and
+  recomputes their episodes, so a late row can split or merge episodes; the
+  current table takes each stay's latest recompute.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from acuity.functions import codebook as cb
 from acuity.plans import features as ft
@@ -98,21 +100,30 @@ def stream_urine_first_day(spark: SparkSession, icustays: DataFrame, source_dir:
 
 
 def stream_vent_episodes(spark: SparkSession, source_dir: str, out_dir: str,
-                         checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep ventilation episodes current; a stay's episodes are recomputed when it gets rows."""
+                         checkpoint_dir: str, files_per_batch: int = 1, parts: int = 256) -> DataFrame:
+    """Keep ventilation episodes current; a stay's episodes are recomputed when it gets rows.
+
+    A batch that brings rows of ``n`` stays reads about ``n / parts`` of the
+    earlier rows, so raise ``parts`` with the number of beds; an ``out_dir`` keeps the
+    number it began with.
+    """
     chart = chart_ingest(_read(spark, "chartevents", source_dir, files_per_batch))
     codes = cb.VENT_EVENT_CODES
     rows = chart.where(F.col("itemid").isin(*codes) & F.col("icustay_id").isNotNull()).select(
-        "icustay_id", "itemid", "charttime", "value")
+        "icustay_id", "itemid", "charttime", "value", F.pmod(F.hash("icustay_id"), F.lit(parts)).alias("part"))
+    stored = StructType([*rows.schema.fields, StructField("batch", LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{out_dir}/rows/batch={batch_id}"))
-        every = bs.read.option("basePath", f"{out_dir}/rows").parquet(f"{out_dir}/rows")
-        every = every.where(F.col("batch") <= batch_id)
-        touched = every.where(F.col("batch") == batch_id).select("icustay_id").distinct()
-        affected = every.join(touched, "icustay_id", "left_semi")
+        arrived = f"{out_dir}/rows/batch={batch_id}"
+        batch.repartition("part").write.mode("overwrite").partitionBy("part").parquet(arrived)
+        history = bs.read.schema(stored).option("basePath", f"{out_dir}/rows").parquet(f"{out_dir}/rows")
+        new = history.where(F.col("batch") == batch_id)
+        touched = new.select("icustay_id").distinct()
+        # literal part numbers, at most ``parts`` of them, keep other folders from being read
+        numbers = [r["part"] for r in new.select("part").distinct().collect()]
+        affected = (history.where((F.col("batch") <= batch_id) & F.col("part").isin(numbers))
+                    .join(touched, "icustay_id", "left_semi"))
         episodes = ft.vent_episodes(ft.vent_events(affected))
         full = touched.join(episodes, "icustay_id", "left")
         (full.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
