@@ -10,22 +10,25 @@ read the saved copies rather than recomputing their inputs.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from acuity.functions import codebook as cb
 from acuity.plans import models as ml
 from acuity.plans import text as tx
 from acuity.plans import topics as tp
+from acuity.plans.checks import SOURCE_TABLE_NAMES
 from acuity.plans.graph import SAVED_TABLES, QueryGraph
 from acuity.session import materialize
 from acuity.sources.ingest import chart_ingest_table, note_ingest
-from acuity.sources.sinks import export_predictions, is_complete, write_table
-from acuity.sources.tables import SourceTables, source_key
+from acuity.sources.sinks import export_predictions, is_complete, write_table, write_table_csv
+from acuity.sources.tables import SourceTables, read_typed_csv, source_key
 
 
 def claim(spark: SparkSession, root: str, out: str) -> None:
@@ -79,6 +82,46 @@ def severity_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet")
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a table: its place, the table's rows, values that are not NULL, and the
+    characters of a text column (NULL for other types).  One pass over the table."""
+    fields = table.schema.fields
+    counted = table.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.lit(f.name.lower()).alias("column_name"), F.lit(i).alias("position"),
+                 F.count(F.col(f.name)).alias("filled"),
+                 (F.coalesce(F.sum(F.length(f.name)), F.lit(0)) if f.dataType == StringType()
+                  else F.lit(None)).cast("bigint").alias("chars")).alias(f"_{i}")
+        for i, f in enumerate(fields, 1)])
+    return (counted.select("rows", F.explode(F.array(*[f"_{i}" for i in range(1, len(fields) + 1)])).alias("c"))
+            .select(F.lit(name).alias("table_name"), "c.column_name", "c.position", "rows", "c.filled", "c.chars"))
+
+
+def csv_load_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """CSV extract → one typed Parquet table per source, and what arrived in every column.
+
+    ``out`` then serves as the ``root`` of every other job.  Tables that an
+    earlier run completed from the same files are kept.
+    """
+    claim(spark, root, out)
+    source = SourceTables(spark, root, "csv")
+    reports = [column_report(_save_or_load(spark, lambda n=name: source.table(n), f"{out}/{name}.parquet"), name)
+               for name in SOURCE_TABLE_NAMES]
+    return reduce(DataFrame.unionByName, reports).select("table_name", "column_name", "rows", "filled", "chars")
+
+
+def csv_export_run(spark: SparkSession, severity_out: str, out: str) -> DataFrame:
+    """Saved severity tables → CSV files with a header, and what reads back from every column.
+
+    A rerun writes the files anew, so they always hold the tables' present rows.
+    """
+    reports = []
+    for name in SAVED_TABLES:
+        table = spark.read.parquet(f"{severity_out}/{name}")
+        write_table_csv(table, f"{out}/{name}")
+        reports.append(column_report(read_typed_csv(spark, f"{out}/{name}", table.schema, "null"), name))
+    return reduce(DataFrame.unionByName, reports).select("table_name", "column_name", "position", "rows", "filled")
+
+
 def _text_graph(spark: SparkSession, root: str, severity_out: str | None, fmt: str = "parquet",
                 stopwords=tx.DEFAULT_STOPWORDS) -> QueryGraph:
     g = QueryGraph(SourceTables(spark, root, fmt), stopwords=stopwords, shared=True)

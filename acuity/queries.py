@@ -437,6 +437,15 @@ def severity_run(spark, root):
     return jobs.severity_run(spark, root, output_root(spark, "severity_run", root))
 
 
+def csv_export_run(spark, root):
+    """Write the fourteen severity tables as CSV files; one row per table and column."""
+    from acuity.plans import jobs
+
+    saved = output_root(spark, "severity_run", root)
+    jobs.severity_run(spark, root, saved)
+    return jobs.csv_export_run(spark, saved, output_root(spark, "csv_export_run", root))
+
+
 def topic_model_run(spark, root):
     """Fit and save vocabulary, IDF and topic model on training text; top terms per topic."""
     from acuity.plans import jobs

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from acuity.sources import schemas
 
@@ -37,20 +37,32 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some record of CSV files reaches over a line break.  As an embedded quote is written
+    twice, only then does a line hold an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
-                   null_value: str | None = None, multi_line: bool = True) -> DataFrame:
+                   null_value: str | None = None, multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a header under a fixed schema.
 
     An embedded quote is written twice.  With ``multi_line`` quoted fields may
     span lines, and a file is read by one task; without it large files are
-    split.  With ``null_value`` (e.g. ``"null"`` for saved result tables) that
-    text reads as NULL.
+    split.  Left open, the files are scanned once to find out.  With
+    ``null_value`` (e.g. ``"null"`` for saved result tables) that text reads as
+    NULL and an empty quoted field as empty text; otherwise both are NULL.
     """
+    if multi_line is None:
+        multi_line = spans_lines(spark, path)
     reader = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("escape", '"').option("mode", "PERMISSIVE"))
+              .option("lineSep", "\n").option("escape", '"').option("mode", "PERMISSIVE"))
     if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.schema(schema).csv(path)
+        return reader.option("nullValue", null_value).schema(schema).csv(path)
+    rows = reader.schema(schema).csv(path)
+    return rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == StringType()
+                         else F.col(f.name) for f in schema.fields])
 
 
 def source_key(spark: SparkSession, root: str) -> str:
@@ -85,8 +97,7 @@ class SourceTables:
         if name not in self._cache:
             declared = schemas.schema(name)
             if self.fmt == "csv":
-                df = read_typed_csv(self.spark, self.path(name), declared,
-                                    multi_line=name == "noteevents")
+                df = read_typed_csv(self.spark, self.path(name), declared)
             else:
                 df = conform(self.spark.read.parquet(self.path(name)), declared)
             self._cache[name] = df
