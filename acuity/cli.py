@@ -4,6 +4,8 @@
     spark-submit --py-files acuity.zip acuity/cli.py topics   --root URI --out URI [--stopwords FILE]
     spark-submit --py-files acuity.zip acuity/cli.py logistic --root URI --out URI --topics URI [--severity URI]
     spark-submit --py-files acuity.zip acuity/cli.py svm      --root URI --out URI --topics URI [--severity URI]
+    spark-submit --py-files acuity.zip acuity/cli.py load     --root CSV_URI --out URI
+    spark-submit --py-files acuity.zip acuity/cli.py export   --root SEVERITY_URI --out URI
     spark-submit --py-files acuity.zip acuity/cli.py query NAME --root URI --out URI
 
 ``--format csv`` reads the source tables of a job from CSV files.
@@ -22,7 +24,7 @@ from acuity.sources.sinks import write_table
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="acuity")
-    p.add_argument("job", choices=["severity", "topics", "logistic", "svm", "query"])
+    p.add_argument("job", choices=["severity", "topics", "logistic", "svm", "load", "export", "query"])
     p.add_argument("name", nargs="?")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
@@ -45,6 +47,10 @@ def main(argv=None) -> None:
         report = jobs.logistic_mortality_run(spark, a.root, a.out, a.topics, a.severity, a.format)
     elif a.job == "svm":
         report = jobs.svm_mortality_run(spark, a.root, a.out, a.topics, a.severity, a.format)
+    elif a.job == "load":
+        report = jobs.csv_load_run(spark, a.root, a.out)
+    elif a.job == "export":
+        report = jobs.csv_export_run(spark, a.root, a.out)
     else:
         df = getattr(queries, a.name)(spark, a.root)
         write_table(df, a.out)

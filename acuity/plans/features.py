@@ -303,11 +303,11 @@ def echo_reports(notes: DataFrame) -> DataFrame:
     bp_parts = r"^([0-9]+)/([0-9]+)$"
     bsa_raw = _field(r"BSA \(m2\): ")
     hr_raw = _field(r"HR \(bpm\): ")
-    date = F.regexp_extract("text_flat", r"Date/Time: \[\*\*([0-9]{4}-[0-9]{2}-[0-9]{2})\*\*\] at ", 1)
+    date = F.regexp_extract("text_flat", r"Date/Time: \[\*\*([0-9]+-[0-9]+-[0-9]+)\*\*\] at ", 1)
     time = F.regexp_extract(
-        "text_flat", r"Date/Time: \[\*\*[0-9]{4}-[0-9]{2}-[0-9]{2}\*\*\] at ([0-9]{1,2}:[0-9]{2})", 1)
+        "text_flat", r"Date/Time: \[\*\*[0-9]+-[0-9]+-[0-9]+\*\*\] at ([0-9]{1,2}:[0-9]{2})", 1)
     charttime = F.when((date != "") & (time != ""),
-                       F.try_to_timestamp(F.concat_ws(" ", date, time), F.lit("yyyy-MM-dd H:mm")))
+                       F.try_to_timestamp(F.concat_ws(" ", date, time), F.lit("yyyy-M-d H:mm")))
     return echo.select(
         "row_id", "subject_id", "hadm_id", "chartdate",
         charttime.alias("charttime"),

@@ -3,8 +3,8 @@ WITH e AS (
   SELECT row_id, subject_id, hadm_id, chartdate, text_flat AS t FROM note_ingest WHERE category = 'Echo'
 ), f AS (
   SELECT row_id, subject_id, hadm_id, chartdate,
-    regexp_extract(t, 'Date/Time: \[\*\*([0-9]{4}-[0-9]{2}-[0-9]{2})\*\*\] at ', 1) AS d,
-    regexp_extract(t, 'Date/Time: \[\*\*[0-9]{4}-[0-9]{2}-[0-9]{2}\*\*\] at ([0-9]{1,2}:[0-9]{2})', 1) AS tm,
+    regexp_extract(t, 'Date/Time: \[\*\*([0-9]+-[0-9]+-[0-9]+)\*\*\] at ', 1) AS d,
+    regexp_extract(t, 'Date/Time: \[\*\*[0-9]+-[0-9]+-[0-9]+\*\*\] at ([0-9]{1,2}:[0-9]{2})', 1) AS tm,
     regexp_extract(t, '(?s)Indication: (.*?) NEWLINE', 1) AS indication,
     regexp_extract(t, '(?s)Height: \(in\) (.*?) NEWLINE', 1) AS height_raw,
     regexp_extract(t, '(?s)Weight \(lb\): (.*?) NEWLINE', 1) AS weight_raw,
