@@ -41,13 +41,17 @@ def compress(documents: list[np.ndarray]) -> bytes:
     size = first
     for _ in range(PASSES):
         left, right = symbols[:-1], symbols[1:]
-        bucket = (left * np.uint32(2654435761) + right * np.uint32(2246822519)) >> np.uint32(32 - _BUCKETS)
+        bucket = left * np.uint32(2654435761)
+        bucket += right * np.uint32(2246822519)
+        bucket >>= np.uint32(32 - _BUCKETS)
+        bucket = bucket.astype(np.intp)  # the type that counting and looking up would convert to each time
         seen = np.bincount(bucket, minlength=1 << _BUCKETS)
         top = np.argpartition(seen, -PAIRS)[-PAIRS:]
         top = top[seen[top] >= LEAST]
         rank = np.full(1 << _BUCKETS, -1, np.int32)
         rank[top] = np.arange(len(top))
-        at = np.flatnonzero((rank[bucket] >= 0) & ~last[:-1])
+        at = np.flatnonzero(rank.take(bucket) >= 0)
+        at = at[~last[at]]
         if not len(at):
             break
         # a bucket stands for the pair met last in it; other pairs that share it wait
