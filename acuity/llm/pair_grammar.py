@@ -28,6 +28,8 @@ BLOCK = 1_000_000
 #: Passes over a block, pairs replaced in one pass, and the fewest times a replaced pair occurs.
 PASSES, PAIRS, LEAST = 6, 512, 16
 _BUCKETS = 18
+#: Words that a worker remembers while it encodes; a block needs little memory beside them.
+REMEMBERED = 1_200_000
 
 
 def compress(documents: list[np.ndarray]) -> bytes:
@@ -117,7 +119,7 @@ def write_blocks(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     vocabulary = vocabulary or vocabulary_json()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, end = byte_pairs(vocabulary), np.array([end_id], "<u4").tobytes()
+        pairs, end = byte_pairs(vocabulary, REMEMBERED), np.array([end_id], "<u4").tobytes()
         part, number, held, ids, names = TaskContext.get().partitionId(), 0, 0, [], []
 
         def row() -> pd.DataFrame:
