@@ -7,15 +7,18 @@ the planned places by their rank within their length, so the documents themselve
 
 from __future__ import annotations
 
-import zlib
+import uuid
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from acuity.llm.bytepair import byte_pairs, vocabulary_json
-from acuity.llm.links import kept
+from acuity.llm.words import slices
+from acuity.session import shared_folder
 
 #: Pieces of one length that are numbered by one task.
 RANKED_AT_ONCE = 5_000
@@ -53,31 +56,43 @@ def plan(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
 
 
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each document's ids with the end id, whole if
-    they fit, else cut so that all pieces but the first are full."""
-    @F.pandas_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        pairs, end, full = byte_pairs(vocabulary), np.array([end_id], "<u4").tobytes(), 4 * capacity
-        out = []
-        for text in texts:
-            ids = pairs.encode(text or "") + end
-            bounds = [0, *range((len(ids) - 1) % full + 1, len(ids) + 1, full)]
-            out.append([{"piece": i, "start": a // 4, "length": (b - a) // 4,
-                         "ids_crc32": zlib.crc32(ids[a:b])}
-                        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
-        return pd.Series(out)
-
-    return docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
+    """(doc_id, piece, start, length, ids): each document's ids with the end id, whole if they fit,
+    else cut so that all pieces but the first are full."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, end = byte_pairs(vocabulary), np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            names, texts = batch.column("doc_id"), [t or "" for t in batch.column("text").to_pylist()]
+            for part in slices(texts):
+                found = [pairs.encode(text) + end for text in texts[part]]
+                sizes = np.array([len(ids) // 4 for ids in found])
+                counts = -(-sizes // capacity)
+                owner = np.repeat(np.arange(len(found)), counts)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                first = (sizes - (counts - 1) * capacity)[owner]
+                length = np.where(piece == 0, first, capacity)
+                ids = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(found))])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": names.take(pa.array(owner + part.start)), "piece": piece.astype("int32"),
+                    "start": np.where(piece == 0, 0, first + (piece - 1) * capacity), "length": length,
+                    "ids": pa.ListArray.from_arrays(np.cumsum([0, *length]).astype("int32"), ids)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids array<int>")
 
 
 def packed(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): one row for each piece.
+    """(doc_id, piece, start, length, ids, sequence_id, offset): one row for each piece.
 
-    Every document's ids, closed by id 0, lie in sequences of at most ``capacity`` ids without gaps.
+    Every document's ids, closed by id 0, lie in sequences of at most ``capacity`` ids without gaps:
+    a sequence is the ``ids`` of its pieces, joined in the order of ``offset``.  The pieces are first
+    written to a new folder that all executors share, where ids take less room than in a checkpoint.
     Null and empty texts are one piece of one id.  Repeated rows and null ids are packed like
     others.  An empty table gives no rows.
     """
-    cut = kept(pieces(docs, vocabulary or vocabulary_json(), capacity))
+    stored = f"{shared_folder(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    pieces(docs, vocabulary or vocabulary_json(), capacity).write.parquet(stored)
+    cut = docs.sparkSession.read.parquet(stored)
     histogram = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     slots = plan(histogram, capacity)
     spread = max(1, sum(histogram.values()) // RANKED_AT_ONCE)
@@ -100,4 +115,4 @@ def packed(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048)
 
     return (ranked.join(lanes, ["length", "lane"])
             .withColumn("place", place("length", F.col("before") + F.col("rank")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "place.*"))
+            .select("doc_id", "piece", "start", "length", "ids", "place.*"))
