@@ -1,10 +1,10 @@
 """Secrets in texts: keys that stand for themselves, and credential parts that count together.
 
 Assigned passwords, cloud access ids and long hexadecimal keys are reported wherever they stand.
-A bare user name, a random-looking string or a service address alone says little.  These weak
-candidates are joined by interval: within one paragraph, an identifier and a secret at most
-``REACH`` characters apart make a credential, and only then are its weak parts reported, with the
-addresses in the same reach.
+A bare user name, a short password, a random-looking string or a service address alone says little.
+These weak candidates are joined by paragraph: an identifier and a secret in one paragraph make a
+credential, however far apart, and only then are its weak parts reported, with the paragraph's
+addresses.
 """
 
 from __future__ import annotations
@@ -12,22 +12,24 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-REACH = 400
-
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{16,}")
 _WEAK = {
-    "identifier": re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""",
+    "identifier": re.compile(r"""(?<![a-z0-9])(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]+""",
                              re.IGNORECASE | re.ASCII),
-    "key": re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
-                      r"[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"),
+    # an assigned value of any length, up to the next assignment or the end of its quotes, or a random-looking string
+    "key": re.compile(r"""(?i:passw(?:or)?d|passphrase|pwd|token|secret(?:[_-]?access)?(?:[_-]?key)?|(?:api|access|private)[_-]?key)"""
+                      r"""["']?\x20*[:=]\x20*(?:"[^"\n]+(?=")|'[^'\n]+(?=')|["']?(?:(?![,;&][\w-]+=)[^\s"'<>])+(?<![.,;:)\]}]))"""
+                      r"""|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"""
+                      r"""[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"""),
     "endpoint": re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|redis|amqp)://[^\s\"'<>]+"),
 }
 #: Kinds in the order in which spans with one start are listed.
@@ -44,30 +46,31 @@ def strong_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
-    """Weak candidates that complete each other within a paragraph and ``REACH`` characters."""
-    weak = {kind: [(m.start(), KINDS.index(kind), m.end()) for m in p.finditer(text)]
-            for kind, p in _WEAK.items() if kind != "endpoint"}
-    ids = sorted([s for s in strong if s[1] == 1] + weak["identifier"])
-    keys = sorted([s for s in strong if s[1] != 1] + weak["key"])
-    if not ids or not keys:
+    """Weak candidates that complete each other within a paragraph."""
+    def weak(kind: str) -> list[Span]:
+        return [(m.start(), KINDS.index(kind), m.end()) for m in _WEAK[kind].finditer(text)]
+
+    ids = [s for s in strong if s[1] == 1] + weak("identifier")
+    if not ids:
         return []
+    begins, reached = [s[0] for s in strong], [0, *accumulate((s[2] for s in strong), max)]
+    keys = [s for s in strong if s[1] != 1] + [
+        s for s in weak("key") if reached[bisect_right(begins, s[0])] < s[2]]  # not inside a strong one
     breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)]
 
-    def near(span: Span, others: list[Span]) -> bool:
-        """Whether another part that does not overlap starts in the same paragraph and reach."""
-        at = bisect_left(breaks, span[0])
-        low = max(span[0] - REACH, breaks[at - 1] if at else 0)
-        high = min(span[2] + REACH, breaks[at] if at < len(breaks) else len(text))
-        i, j = bisect_left(others, (low,)), bisect_right(others, (high,))
-        return any(o[2] <= span[0] or o[0] >= span[2] for o in others[i:j])
+    def beside(spans: list[Span], others: list[Span]) -> list[Span]:
+        """The spans with another part in their paragraph that does not overlap them."""
+        edges: dict[int, tuple[int, int]] = {}  # paragraph -> first end and last start of the others
+        for start, _, end in others:
+            first, last = edges.get(at := bisect_left(breaks, start), (end, start))
+            edges[at] = min(first, end), max(last, start)
+        return [s for s in spans if (e := edges.get(bisect_left(breaks, s[0]))) and (e[0] <= s[0] or e[1] >= s[2])]
 
-    pairs = [s for s in ids if near(s, keys)] + [s for s in keys if near(s, ids)]
+    pairs = beside(ids, keys) + beside(keys, ids)
     if not pairs:
         return []
-    pairs.sort()
-    ends = [(m.start(), KINDS.index("endpoint"), m.end()) for m in _WEAK["endpoint"].finditer(text)]
     taken = set(strong)
-    return [s for s in pairs if s not in taken] + [s for s in ends if near(s, pairs)]
+    return [s for s in pairs if s not in taken] + beside(weak("endpoint"), pairs)
 
 
 def secret_spans(text: str | None) -> list[Span]:
