@@ -35,4 +35,9 @@ PAGES: list[list[tuple[int, str]]] = [
     [(0, '<p><a href="/">Front page</a></p><p>You are here</p><p><a href="/c">Cooking</a></p>'),
      (1, f"<h2>Soup for a storm</h2><p>{_LONG}</p><p>Stir well.</p><p>{_MORE}</p>"),
      (0, '<p><a href="/s">Soup</a></p><p>More to cook</p><p><a href="/b">Bread</a></p><p>Print</p><p><a href="/p">Pies</a></p>')],
+    [(0, f"<nav>{_MENU}</nav>"),
+     (1, f'<div class="content has-sidebar"><article class="post no-comments"><h1>Nets</h1><p>{_LONG}</p><p>Mend.</p><p>{_MORE}</p><p>Good night.</p></article>'),
+     (0, f'<div class="sidebar"><p>Our newsletter tells you every week what the island talks about.</p>{_MENU}</div></div>')],
+    [(0, f'<form id="page" action="/"><div class="site-header">{_MENU}</div>'),
+     (1, f"<main><h1>Ropes</h1><p>{_MORE}</p><p>Old ones hold.</p><p>{_LONG}</p><p>So they say.</p></main></form>")],
 ]

@@ -26,21 +26,35 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                     "q s samp small span strike strong sub sup time tt u var wbr".split())
 _HOLDERS = frozenset("nav header footer aside form menu article main section div ul ol table".split())
-_ASIDE = frozenset("nav header footer aside form menu".split())
+_ASIDE = frozenset("nav header footer aside menu".split())
 _MAIN = frozenset(("article", "main"))
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?"""
-                    r"""|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar"""
-                    r"""|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_PART = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter"
+         r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\d*")
+_WHERE = (r"(?:site|page|post|article|blog|main|global|primary|secondary|left|right|top|bottom|area|bar|block|body|box|buttons?"
+          r"|container|content|form|inner|items?|links?|lists?|section|slot|text|unit|wrap|wrapper|\d\w*)")
+#: A whole class name that says what an element is; others, as in has-sidebar, say what it is near.
+_NAMED = re.compile(rf"(?:{_WHERE}[-_]+)*{_PART}(?:[-_]+(?:{_PART}|{_WHERE}))*", re.IGNORECASE)
 
 Block = tuple[str, int, int, int]  # text, words, words in links, place: 0 aside, 1 neither, 2 main
 
 
+def _named_aside(attributes: str) -> bool:
+    return any(_NAMED.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
 def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, with character references decoded and white space joined."""
+    """The page's text blocks in order, with character references decoded and white space joined.
+
+    A main element is main text wherever it stands, and so is an article, except in an aside element
+    or in one that is named as an aside and follows an earlier article.  A form is aside unless it
+    holds most of the page's words, as one around the whole page does.
+    """
     out: list[Block] = []
     held: list[tuple[str, bool]] = []
-    open_: list[tuple[str, int]] = []  # elements that may hold blocks, with the place they make
-    linked, at = False, 0
+    open_: list[tuple[str, int, bool, int]] = []  # elements that may hold blocks: name, the place they make,
+    forms: list[tuple[int, int]] = []             # whether articles in them stay aside, and their first block
+    linked, at, seen = False, 0, False
 
     def close() -> None:
         text = " ".join(unescape("".join(t for t, _ in held)).split())
@@ -69,19 +83,29 @@ def blocks(html: str) -> list[Block]:
         if m[2]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i][0] == name:
+                    forms += [(o[3], len(out)) for o in open_[i:] if o[0] == "form"]
                     del open_[i:]
                     break
         else:
-            place = open_[-1][1] if open_ else 1
-            inside = any(n in _MAIN for n, _ in open_)
-            if name in _ASIDE and not (name == "header" and inside) or _NAMED.search(m[4]):
-                place = 0
-            elif name in _MAIN and place:
-                place = 2
-            open_.append((name, place))
+            if name == "form" and any(o[0] == "form" for o in open_):
+                continue  # as in browsers, forms do not nest
+            place, firm = open_[-1][1:3] if open_ else (1, False)
+            inside = any(o[0] in _MAIN for o in open_)
+            aside = name in _ASIDE and not (name == "header" and inside)
+            if aside or _named_aside(m[4]):
+                place, firm = 0, firm or aside or seen
+            elif name == "main" or name == "article" and not firm:
+                place, firm = 2, False
+            seen = seen or name in _MAIN
+            open_.append((name, place, firm, len(out)))
     if at < len(html):
         held.append((html[at:], linked))
     close()
+    forms += [(o[3], len(out)) for o in open_ if o[0] == "form"]
+    words = sum(b[1] for b in out)
+    for first, end in forms:
+        if 2 * sum(b[1] for b in out[first:end]) <= words:
+            out[first:end] = [(*b[:3], 0) for b in out[first:end]]
     return out
 
 

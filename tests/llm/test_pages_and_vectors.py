@@ -18,6 +18,20 @@ def test_main_text_of_a_page():
     assert page_text.main_text(PAGE + "</article><section id='comments'><p>I liked it a lot.</p></section>") == want
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ("<div class='post no-comments'>", "</div>"),
+    ('<form action="/">', "</form>"), ('<div id="widget">', "</div>"), ('<div class="page-with-menu"><form>', ""),
+])
+def test_wrappers_do_not_hide_the_article(start, end):
+    want = page_text.main_text(PAGE)
+    head, body = PAGE.split("<body>")
+    rest = '</article><div class="comments"><article><p>I liked it a lot, and so did all of my friends.</p></article></div>'
+    aside = "<aside><article><p>Another story that you may want to read today.</p></article></aside>"
+    assert page_text.main_text(f"{head}<body>{start}{body}{rest}{aside}{end}") == want
+    plain = body.replace("<article>", "<div>")
+    assert page_text.main_text(f"{head}<body><form>{plain}</div></form>") == page_text.main_text(f"{head}<body>{plain}</div>") != ""
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<p", "<!-- open", "<nav><a href='/'>x</a></nav>", "<script>x"])
 def test_pages_without_main_text(html):
     assert page_text.main_text(html) == ""
