@@ -4,6 +4,7 @@ MinHash compares sets by their Jaccard similarity, which is tiny between a short
 document even if the document contains the item.  So items are partitioned by size, and for each
 size the documents are read in overlapping windows only a little longer than its items.  An item in
 a window then has a high similarity with it, and shares one of the window's minima almost surely.
+That fails for items of a few shingles, so these are looked up by their shingles, which misses none.
 Each item found is verified on the words: its share of shingles that the document has.
 """
 
@@ -21,12 +22,14 @@ from acuity.llm.words import shingle_hashes, shingle_set, slices
 
 #: Shingles in the smallest stretch of which minima are kept; windows are whole stretches.
 STRETCH = 8
+#: Items of at most so many distinct shingles are looked up by the shingles themselves.
+FEW = 3
 #: Benchmark items that are searched for in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
 
 
 class ItemIndex:
-    """MinHash signatures of benchmark items, by size class."""
+    """MinHash signatures of benchmark items by size class, and the shingles of very short ones."""
 
     def __init__(self, items: list[tuple[int, str]], words: int = 5, share: float = 0.8,
                  hashes: int = 32):
@@ -38,6 +41,7 @@ class ItemIndex:
         self._items = [(i, s) for i, s in sets if s]
         self._slots = 1 << max(12, (16 * len(self._items)).bit_length())
         self._classes: dict[int, tuple[np.ndarray, dict]] = {}
+        self._short = np.zeros(self._slots, bool), defaultdict(list)
         texts = [t or "" for _, t in items]
         n = 0
         for part in slices(texts):
@@ -48,6 +52,12 @@ class ItemIndex:
                     n += 1
 
     def _add(self, number: int, found: np.ndarray) -> None:
+        if len(found) <= FEW:
+            held, where = self._short
+            held[found % np.uint64(self._slots)] = True
+            for one in found.tolist():
+                where[one].append(number)
+            return
         stretches = 1 << (max(0, -(-len(found) // STRETCH) - 1)).bit_length()
         held, where = self._classes.setdefault(
             stretches, (np.zeros((len(self._times), self._slots), bool), defaultdict(list)))
@@ -69,13 +79,21 @@ class ItemIndex:
 
     def _candidates(self, texts: list[str]) -> dict[int, set[int]]:
         found, counts = shingle_hashes(texts, self.words)
-        if not len(found) or not self._classes:
-            return {}
+        hits: dict[int, set[int]] = defaultdict(set)
+        if not len(found):
+            return hits
+        held, where = self._short
+        if where:
+            ends = np.cumsum(counts)
+            for at in np.flatnonzero(held[found % np.uint64(self._slots)]).tolist():
+                if numbers := where.get(int(found[at])):
+                    hits[int(np.searchsorted(ends, at, "right"))].update(numbers)
+        if not self._classes:
+            return hits
         stretches = -(-counts // STRETCH)
         begin = np.repeat(np.cumsum(counts) - counts, stretches)
         within = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         starts, owner = begin + within * STRETCH, np.repeat(np.arange(len(texts)), stretches)
-        hits: dict[int, set[int]] = defaultdict(set)
         for k, (times, plus) in enumerate(zip(self._times, self._plus)):
             least = np.minimum.reduceat(found * times + plus, starts)
             for size, (held, where) in self._classes.items():
