@@ -8,8 +8,8 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from acuity.llm import (contamination, neighbours, packing, page_text, pair_grammar, quality, secrets,
-                        simhash, toxicity)
+from acuity.llm import (alignment, contamination, neighbours, packing, page_text, pair_grammar, quality, secrets,
+                        sharding, simhash, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +73,20 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of all documents, written as grammars and read back."""
     return pair_grammar.stored_ids(_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt into 24 shards by a uniform shuffle, with a checksum of each text."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.sharded(_table(spark, root, "documents"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups."""
+    groups = alignment.group_digest("a_ids", "b_ids", "links")
+    return (alignment.aligned(_table(spark, root, "documents")).withColumn("groups", groups)
+            .select("doc_id", F.size("a_ids").cast("bigint").alias("n_a"), F.size("b_ids").cast("bigint").alias("n_b"),
+                    "groups.n_groups", F.octet_length("links").cast("bigint").alias("n_links"),
+                    F.col("best").alias("n_best"), "count_sum", F.col("groups.sha256").alias("groups_sha256")))
