@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from acuity.llm.bytepair import byte_pairs, vocabulary_json
@@ -32,9 +32,9 @@ from acuity.llm.words import slices
 from acuity.session import shared_folder
 
 #: Characters of the texts whose links are counted together before they are shuffled.
-COUNTED_AT_ONCE = 8_000_000
+COUNTED_AT_ONCE = 2_000_000
 #: A worker remembers so many words at once, of at most so many characters.
-REMEMBERED, LONGEST = 400_000, 100
+REMEMBERED, LONGEST = 300_000, 100
 
 _WORDS = re.compile(" +[^ ]*")
 
@@ -114,9 +114,18 @@ def _lists(values: np.ndarray, counts) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(values))
 
 
+def _width(pairs: int) -> str:
+    """The number type that tells so many id pairs apart."""
+    return "<u2" if pairs <= 1 << 16 else "<u4"
+
+
 def alignments(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
-    """(doc_id, a_ids, b_ids, links, block, pairs, counts): both tokenizers' ids and the links of every
-    text.  Some ten thousand texts make a block; its first row holds the block's distinct id pairs."""
+    """(doc_id, a_ids, b_ids, links, block, spots, pairs, counts): both tokenizers' ids and the links of
+    every text.
+
+    Texts of some million characters make a block.  Its first row holds the block's distinct id
+    pairs, the most frequent first, and ``spots`` says where each link's pair stands among them.
+    """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_tokens, a_sizes, b_tokens = _tokenizers(vocabulary, model)
         block = TaskContext.get().partitionId() << 33
@@ -129,63 +138,74 @@ def alignments(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
                 n_a, n_b = ([len(ids) // 4 for ids in found] for found in (a_found, b_found))
                 covered = np.concatenate([[0], np.cumsum(a_sizes[a])])[np.cumsum([0, *n_a])]
                 steps, starts = link_steps(a_sizes[a], b_tokens.sizes[b])
-                pairs, counts = np.unique(linked(a, b, steps), return_counts=True)
+                links = linked(a, b, steps)
+                pairs, counts = np.unique(links, return_counts=True)
+                order = np.argsort(-counts)
+                place = np.empty(len(pairs), _width(len(pairs)))
+                place[order] = np.arange(len(pairs))
+                spots = place[np.searchsorted(pairs, links)]
                 cuts, rows = np.searchsorted(starts, covered).astype("int32"), len(n_a)
                 once = [len(pairs)] + [0] * (rows - 1)
+                binary = lambda values, ends: pa.Array.from_buffers(
+                    pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(values)])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[part], "a_ids": _lists(a, n_a), "b_ids": _lists(b, n_b),
-                    "links": pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(cuts), pa.py_buffer(steps)]),
-                    "block": np.full(rows, block), "pairs": _lists(pairs, once), "counts": _lists(counts, once)})
+                    "links": binary(steps, cuts), "block": np.full(rows, block),
+                    "spots": binary(spots, cuts * spots.dtype.itemsize),
+                    "pairs": _lists(pairs[order], once), "counts": _lists(counts[order], once)})
                 block += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        align, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, links binary, block bigint, "
+        align, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, links binary, block bigint, spots binary, "
                "pairs array<bigint>, counts array<bigint>")
 
 
-def aligned(docs: DataFrame, vocabulary: str | None = None, model: bytes | None = None) -> DataFrame:
+def aligned(docs: DataFrame, kept: dict[str, Column] | None = None, vocabulary: str | None = None,
+            model: bytes | None = None) -> DataFrame:
     """(doc_id, a_ids, b_ids, links, best, count_sum): one row for each document.
 
     A link counts as often as its id pair is linked in all documents: ``count_sum`` adds that up over
     the document's links, and ``best`` is the number of links whose pair is the most frequent one of
-    its B id, ties included.  A null or empty text, and one that B can't spell, has no tokens.
-    Repeated rows and null ids are aligned like others, and all of them count.  An empty table gives
-    no rows.
+    its B id, ties included.  ``kept`` names what to return of each document in place of a_ids, b_ids
+    and links, as expressions of them, so that the ids themselves need not be stored and shuffled.
+
+    A null or empty text, and one that B can't spell, has no tokens.  Repeated rows and null ids are
+    aligned like others, and all of them count.  An empty table gives no rows.
 
-    The documents are first written to a folder that all executors share.  The counts then go back
-    to each block of documents, so an id pair is shuffled once for a block and not once for a link.
+    The documents' links are first written to a folder that all executors share.  The counts then go
+    back to each block of documents, so an id pair is shuffled once for a block and not once for a link.
     """
     spark = docs.sparkSession
-    found = alignments(docs, vocabulary or vocabulary_json(), model or piece_model())
+    kept = kept or {c: F.col(c) for c in ("a_ids", "b_ids", "links")}
+    found = alignments(docs, vocabulary or vocabulary_json(), model or piece_model()).select(
+        F.struct("doc_id", *[value.alias(name) for name, value in kept.items()]).alias("row"),
+        "block", "spots", "pairs", "counts")
     path = f"{shared_folder(spark)}/alignments-{uuid.uuid4().hex}"
     found.write.parquet(path)
     stored, texts = (spark.read.schema(found.schema).parquet(path) for _ in range(2))
-    held = (stored.where(F.size("pairs") > 0).select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("p"))
-            .select("block", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n")))
+    held = (stored.where(F.size("pairs") > 0)
+            .select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "p"))
+            .select("block", "place", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n")))
     counts = held.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b", F.col("pair").bitwiseAND(2**32 - 1))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    counts = counts.join(most, "b").select("pair", F.when(F.col("n") == F.col("most"), -F.col("n"))
-                                           .otherwise(F.col("n")).alias("n"))
-    back = held.select("block", "pair").join(counts, "pair")
+    counts = counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    back = held.select("block", "place", "pair").join(counts, "pair").select("block", "place", "n", "best")
 
     def weigh(texts: pa.Table, known: pa.Table) -> pa.Table:
-        """A pair's count is negative where it is the highest of its B id."""
-        a, b = (texts[c].combine_chunks().flatten().to_numpy() for c in ("a_ids", "b_ids"))
-        links = texts["links"].to_pylist()
-        pairs, n = known["pair"].to_numpy(), known["n"].to_numpy()
-        order = np.argsort(pairs)
-        at = np.searchsorted(pairs, linked(a, b, np.frombuffer(b"".join(links), "uint8")), sorter=order)
-        n = n[order[at]] if len(pairs) else np.zeros(0, "int64")
-        ends = np.cumsum([0, *map(len, links)])
-        sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[ends]) for v in ((n < 0).astype("int64"), np.abs(n))]
-        return (texts.drop_columns("block").append_column("best", pa.array(sums[0]))
-                .append_column("count_sum", pa.array(sums[1])))
-
-    texts = texts.select("doc_id", "a_ids", "b_ids", "links", "block")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
-        weigh, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, links binary, best bigint, count_sum bigint")
+        spots, order = texts["spots"].to_pylist(), np.argsort(known["place"].to_numpy())
+        at = np.frombuffer(b"".join(spots), width := _width(len(order)))
+        ends = np.cumsum([0, *map(len, spots)]) // np.dtype(width).itemsize
+        for name in ("best", "n"):
+            value = known[name].to_numpy()[order].astype("int64")
+            total = np.diff(np.concatenate([[0], np.cumsum(value[at])])[ends])
+            texts = texts.append_column(f"_{name}", pa.array(total))
+        return texts.drop_columns(["block", "spots"])
+
+    texts = texts.select("row", "block", "spots")
+    return (texts.groupBy("block").cogroup(back.groupBy("block"))
+            .applyInArrow(weigh, StructType([texts.schema["row"]]).add("_best", "long").add("_n", "long"))
+            .select("row.*", F.col("_best").alias("best"), F.col("_n").alias("count_sum")))
 
 
 @lru_cache(maxsize=1)
