@@ -17,14 +17,14 @@ import os
 import re
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from acuity.llm.bytepair import byte_pairs, vocabulary_json
@@ -32,7 +32,7 @@ from acuity.llm.words import slices
 from acuity.session import shared_folder
 
 #: Characters of the texts whose links are counted together before they are shuffled.
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 1_000_000
 #: A worker remembers so many words at once, of at most so many characters.
 REMEMBERED, LONGEST = 300_000, 100
 
@@ -110,8 +110,8 @@ def linked(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray) -> np.ndarra
     return a.astype("int64") << 32 | b
 
 
-def _lists(values: np.ndarray, counts) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(values))
+def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(cuts.astype("int32"), pa.array(values))
 
 
 def _width(pairs: int) -> str:
@@ -119,9 +119,32 @@ def _width(pairs: int) -> str:
     return "<u2" if pairs <= 1 << 16 else "<u4"
 
 
-def alignments(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
-    """(doc_id, a_ids, b_ids, links, block, spots, pairs, counts): both tokenizers' ids and the links of
-    every text.
+@dataclass
+class Tokens:
+    """The tokens of a block of texts, one text after the other, and where each text's begin and end."""
+
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    links: np.ndarray
+    a_cuts: np.ndarray
+    b_cuts: np.ndarray
+    link_cuts: np.ndarray
+
+
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    ends = pa.py_buffer((cuts * values.dtype.itemsize).astype("int32"))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, ends, pa.py_buffer(values)])
+
+
+def whole(tokens: Tokens) -> dict[str, pa.Array]:
+    """The ids of each text and its links."""
+    return {"a_ids": _lists(tokens.a_ids, tokens.a_cuts), "b_ids": _lists(tokens.b_ids, tokens.b_cuts),
+            "links": _binary(tokens.links, tokens.link_cuts)}
+
+
+def alignments(docs: DataFrame, vocabulary: str, model: bytes, describe: Callable[[Tokens], dict], columns: str
+               ) -> DataFrame:
+    """(doc_id, *columns, block, spots, pairs, counts): what ``describe`` says of every text, and its links.
 
     Texts of some million characters make a block.  Its first row holds the block's distinct id
     pairs, the most frequent first, and ``spots`` says where each link's pair stands among them.
@@ -144,31 +167,29 @@ def alignments(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
                 place = np.empty(len(pairs), _width(len(pairs)))
                 place[order] = np.arange(len(pairs))
                 spots = place[np.searchsorted(pairs, links)]
-                cuts, rows = np.searchsorted(starts, covered).astype("int32"), len(n_a)
-                once = [len(pairs)] + [0] * (rows - 1)
-                binary = lambda values, ends: pa.Array.from_buffers(
-                    pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+                once = np.minimum(np.arange(len(n_a) + 1), 1) * len(pairs)
+                tokens = Tokens(a, b, steps, np.cumsum([0, *n_a]), np.cumsum([0, *n_b]),
+                                np.searchsorted(starts, covered))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[part], "a_ids": _lists(a, n_a), "b_ids": _lists(b, n_b),
-                    "links": binary(steps, cuts), "block": np.full(rows, block),
-                    "spots": binary(spots, cuts * spots.dtype.itemsize),
+                    "doc_id": batch.column("doc_id")[part], **describe(tokens), "block": np.full(len(n_a), block),
+                    "spots": _binary(spots, tokens.link_cuts),
                     "pairs": _lists(pairs[order], once), "counts": _lists(counts[order], once)})
                 block += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        align, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, links binary, block bigint, spots binary, "
-               "pairs array<bigint>, counts array<bigint>")
+        align, f"doc_id {kind}, {columns}, block bigint, spots binary, pairs array<bigint>, counts array<bigint>")
 
 
-def aligned(docs: DataFrame, kept: dict[str, Column] | None = None, vocabulary: str | None = None,
-            model: bytes | None = None) -> DataFrame:
+def aligned(docs: DataFrame, describe: Callable[[Tokens], dict] = whole,
+            columns: str = "a_ids array<int>, b_ids array<int>, links binary",
+            vocabulary: str | None = None, model: bytes | None = None) -> DataFrame:
     """(doc_id, a_ids, b_ids, links, best, count_sum): one row for each document.
 
     A link counts as often as its id pair is linked in all documents: ``count_sum`` adds that up over
     the document's links, and ``best`` is the number of links whose pair is the most frequent one of
-    its B id, ties included.  ``kept`` names what to return of each document in place of a_ids, b_ids
-    and links, as expressions of them, so that the ids themselves need not be stored and shuffled.
+    its B id, ties included.  ``describe`` may say something else of each document in place of a_ids,
+    b_ids and links, under the names and types of ``columns``; the ids then need not be shuffled.
 
     A null or empty text, and one that B can't spell, has no tokens.  Repeated rows and null ids are
     aligned like others, and all of them count.  An empty table gives no rows.
@@ -177,10 +198,7 @@ def aligned(docs: DataFrame, kept: dict[str, Column] | None = None, vocabulary:
     back to each block of documents, so an id pair is shuffled once for a block and not once for a link.
     """
     spark = docs.sparkSession
-    kept = kept or {c: F.col(c) for c in ("a_ids", "b_ids", "links")}
-    found = alignments(docs, vocabulary or vocabulary_json(), model or piece_model()).select(
-        F.struct("doc_id", *[value.alias(name) for name, value in kept.items()]).alias("row"),
-        "block", "spots", "pairs", "counts")
+    found = alignments(docs, vocabulary or vocabulary_json(), model or piece_model(), describe, columns)
     path = f"{shared_folder(spark)}/alignments-{uuid.uuid4().hex}"
     found.write.parquet(path)
     stored, texts = (spark.read.schema(found.schema).parquet(path) for _ in range(2))
@@ -196,16 +214,16 @@ def aligned(docs: DataFrame, kept: dict[str, Column] | None = None, vocabulary:
         spots, order = texts["spots"].to_pylist(), np.argsort(known["place"].to_numpy())
         at = np.frombuffer(b"".join(spots), width := _width(len(order)))
         ends = np.cumsum([0, *map(len, spots)]) // np.dtype(width).itemsize
-        for name in ("best", "n"):
-            value = known[name].to_numpy()[order].astype("int64")
+        for name, source in (("best", "best"), ("count_sum", "n")):
+            value = known[source].to_numpy()[order].astype("int64")
             total = np.diff(np.concatenate([[0], np.cumsum(value[at])])[ends])
-            texts = texts.append_column(f"_{name}", pa.array(total))
+            texts = texts.append_column(name, pa.array(total))
         return texts.drop_columns(["block", "spots"])
 
-    texts = texts.select("row", "block", "spots")
+    texts = texts.drop("pairs", "counts")
+    schema = StructType([f for f in texts.schema if f.name not in ("block", "spots")])
     return (texts.groupBy("block").cogroup(back.groupBy("block"))
-            .applyInArrow(weigh, StructType([texts.schema["row"]]).add("_best", "long").add("_n", "long"))
-            .select("row.*", F.col("_best").alias("best"), F.col("_n").alias("count_sum")))
+            .applyInArrow(weigh, schema.add("best", "long").add("count_sum", "long")))
 
 
 @lru_cache(maxsize=1)
@@ -228,16 +246,17 @@ def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, links: np.ndarray) -> t
     return text[np.arange(text.shape[1]) <= width[:, None]], np.cumsum(width + 1)
 
 
-@F.pandas_udf(StructType().add("n_groups", "long").add("sha256", "string"))
-def group_digest(a_ids: pd.Series, b_ids: pd.Series, links: pd.Series) -> pd.DataFrame:
-    """Number of groups, and SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3`` ('' without any)."""
-    steps = np.frombuffer(b"".join(links), "uint8")
-    if not len(steps):
-        return pd.DataFrame({"n_groups": np.zeros(len(links), "int64"), "sha256": [""] * len(links)})
-    text, ends = written_groups(np.concatenate(a_ids.to_list()), np.concatenate(b_ids.to_list()), steps)
-    tokens = np.cumsum([0, *(len(a) + len(b) for a, b in zip(a_ids, b_ids))])
-    cuts = np.concatenate([[0], ends])[tokens]
-    groups = np.diff(np.concatenate([[0], np.cumsum(steps == 3)])[np.cumsum([0, *map(len, links)])])
-    written = text.tobytes()
-    return pd.DataFrame({"n_groups": groups, "sha256": [
-        hashlib.sha256(written[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]})
+#: What ``digests`` says of a text.
+DIGEST_COLUMNS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+
+
+def digests(tokens: Tokens) -> dict[str, pa.Array]:
+    """Numbers of tokens, groups and links, and SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``
+    ('' without any)."""
+    text, ends = written_groups(tokens.a_ids, tokens.b_ids, tokens.links)
+    cuts, written = np.concatenate([[0], ends])[tokens.a_cuts + tokens.b_cuts], text.tobytes()
+    groups = np.concatenate([[0], np.cumsum(tokens.links == 3)])[tokens.link_cuts]
+    sha = [hashlib.sha256(written[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
+    return {"n_a": pa.array(np.diff(tokens.a_cuts)), "n_b": pa.array(np.diff(tokens.b_cuts)),
+            "n_groups": pa.array(np.diff(groups)), "n_links": pa.array(np.diff(tokens.link_cuts)),
+            "groups_sha256": pa.array(sha, pa.string())}

@@ -85,9 +85,5 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, with a digest of the groups."""
-    groups = alignment.group_digest("a_ids", "b_ids", "links")
-    kept = {"n_a": F.size("a_ids").cast("bigint"), "n_b": F.size("b_ids").cast("bigint"),
-            "n_links": F.octet_length("links").cast("bigint"), "groups": groups}
-    return alignment.aligned(_table(spark, root, "documents"), kept).select(
-        "doc_id", "n_a", "n_b", "groups.n_groups", "n_links", F.col("best").alias("n_best"), "count_sum",
-        F.col("groups.sha256").alias("groups_sha256"))
+    return alignment.aligned(_table(spark, root, "documents"), alignment.digests, alignment.DIGEST_COLUMNS).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.col("best").alias("n_best"), "count_sum", "groups_sha256")

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from acuity.llm import alignment
-from acuity.llm.alignment import aligned, group_digest
+from acuity.llm.alignment import DIGEST_COLUMNS, aligned, digests
 from tests.llm.test_documents import _prose
 
 
@@ -73,12 +73,16 @@ def test_alignment_equals_a_search_for_overlaps(spark, tokens, monkeypatch):
     texts = odd + mixed + [_prose(rng, rng.randint(1, 60)) for _ in range(40)] + ["the same text"] * 50
     docs = spark.createDataFrame([(i, t, -1) for i, t in enumerate(texts)], "doc_id bigint, text string, block int")
     docs = docs.unionByName(docs.where("doc_id = 4").selectExpr("CAST(NULL AS bigint) AS doc_id", "text", "block"))
-    found = (aligned(docs.repartition(4)).withColumn("g", group_digest("a_ids", "b_ids", "links"))
-             .selectExpr("doc_id", "size(a_ids)", "size(b_ids)", "g.n_groups", "octet_length(links)", "best",
-                         "count_sum", "g.sha256").collect())
+    found = (aligned(docs.repartition(4), digests, DIGEST_COLUMNS)
+             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "best", "count_sum", "groups_sha256").collect())
+    found_links = {r.doc_id: r.n_links for r in found}
     expected = by_hand([*texts, "a"], tokens)
     assert {r[0]: tuple(r)[1:] for r in found} == dict(zip([*range(len(texts)), None], expected))
     assert len(found) == len(texts) + 1
+    for r in aligned(docs.where("doc_id > 10")).collect():
+        a, b = tokens(texts[r.doc_id])
+        assert r.a_ids == [t[0] for t in a] and r.b_ids == [t[0] for t in b]
+        assert [i & 1 for i in r.links].count(1) == len(a) and len(r.links) == found_links[r.doc_id]
 
 
 def test_alignment_of_no_texts(spark):
