@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acuity.functions import codebook as cb
 from acuity.operators.metrics import roc_auc
+from acuity.operators.svm_path import svm_paths
 from acuity.session import materialize
 
 FEATURE_SETS = ("all", "notes", "structured")
@@ -109,50 +108,44 @@ def svm_margins(table: DataFrame, iterations: int = max(cb.SVM_ITERATIONS)) -> D
     return out.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
 
 
-def svm_sweep(table: DataFrame, iterations=cb.SVM_ITERATIONS, parallelism: int = 8
-              ) -> DataFrame:
+def svm_sweep(table: DataFrame, iterations=cb.SVM_ITERATIONS) -> DataFrame:
     """AUC of label and margin per feature set and iteration count, and the best count.
 
-    The largest limit is fitted first; if that fit stops before a limit, the
-    limit gives the same model and is not fitted again.  Fits run concurrently,
-    since each is a chain of small jobs.  The validation rows
-    are then scored once for all models: a model is its coefficients, so a
+    The model for a limit is the one after that many steps, so one fit for each feature set
+    gives all of them.  A fit that ends earlier gives the same model for all later limits, and the
+    validation rows are scored once for each different model: a model is its coefficients, so a
     margin is a sum of products.
     """
     spark = table.sparkSession
-    train = table.where(F.col("test") == cb.GROUP_TRAIN)
+    train = table.where(F.col("test") == cb.GROUP_TRAIN).select("label", feature_values("all").alias("x"))
     # every step of a fit is a job over the training rows, so few partitions save most of its time
     train = train.repartition(1 + train.count() // ROWS_AT_ONCE).persist()
     valid = table.where(F.col("test") == cb.GROUP_TEST)
-
-    def fit(job: tuple[str, int]):
-        return _svm(job[1]).fit(assemble(train, job[0]))
-
-    grid = [(fs, limit) for fs in FEATURE_SETS for limit in iterations]
+    every = range(cb.TOPICS + len(cb.STRUCTURED_COLUMNS))
+    subsets = {"all": every, "notes": every[:cb.TOPICS], "structured": every[cb.TOPICS:]}
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            last = dict(zip(FEATURE_SETS, pool.map(fit, [(fs, max(iterations)) for fs in FEATURE_SETS])))
-            steps = {fs: model.summary().totalIterations for fs, model in last.items()}
-            short = [(fs, limit) for fs, limit in grid if limit < min(steps[fs], max(iterations))]
-            fitted = dict(zip(short, pool.map(fit, short)))
-        models = [(job, fitted.get(job, last[job[0]])) for job in grid]
-        fits = [(*job, m.coefficients.toArray().tolist(), m.intercept) for job, m in models]
+        paths = svm_paths(train, "label", "x", subsets, max(iterations), cb.SVM_REG)
     finally:
         train.unpersist()
+    limits = spark.createDataFrame(
+        [(fs, limit, min(limit, len(path) - 1)) for fs, path in paths.items() for limit in iterations],
+        "feature_set string, iterations int, steps int")
+    fits = [(fs, step, path[step][0][list(subsets[fs])].tolist(), path[step][1]) for fs, path in paths.items()
+            for step in sorted({min(limit, len(path) - 1) for limit in iterations})]
     models = spark.createDataFrame(
-        fits, "feature_set string, iterations int, weights array<double>, intercept double")
+        fits, "feature_set string, steps int, weights array<double>, intercept double")
     inputs = valid.select("label", F.explode(F.array(*[
         F.struct(F.lit(fs).alias("feature_set"), feature_values(fs).alias("x"))
         for fs in FEATURE_SETS])).alias("i")).select("label", "i.*")
     margin = F.col("intercept") + F.aggregate(
         F.zip_with("x", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, v: total + v)
     scored = materialize(inputs.join(F.broadcast(models), "feature_set").select(
-        "feature_set", "iterations", "label", margin.alias("margin"),
+        "feature_set", "steps", "label", margin.alias("margin"),
         F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction")))
-    by = ["feature_set", "iterations"]
+    by = ["feature_set", "steps"]
     aucs = [roc_auc(scored, score, "label", by=by).select(*by, F.col("auc").alias(name))
             for score, name in (("prediction", "auc_label"), ("margin", "auc_margin"))]
-    res = (models.select(*by).join(aucs[0], by, "left").join(aucs[1], by, "left")
+    res = (limits.join(aucs[0], by, "left").join(aucs[1], by, "left")
            .withColumn("n_valid", F.lit(valid.count()).cast("bigint")))
     best = (res.groupBy("feature_set").agg(F.min(F.struct(
         F.coalesce(-F.col("auc_margin"), F.lit(float("inf"))).alias("neg_auc"),
