@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from acuity.sources import schemas
+from acuity.sources.csv_records import csv_records, quotes_before
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -37,30 +38,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some record of CSV files reaches over a line break.  As an embedded quote is written
-    twice, only then does a line hold an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
                    null_value: str | None = None, multi_line: bool | None = None) -> DataFrame:
-    """Read CSV files with a header under a fixed schema.
+    """Read CSV files with a header under a fixed schema; large files are read by many tasks.
 
     An embedded quote is written twice.  With ``multi_line`` quoted fields may
-    span lines, and a file is read by one task; without it large files are
-    split.  Left open, the files are scanned once to find out.  With
+    span lines.  Left open, the files are scanned once to find out.  With
     ``null_value`` (e.g. ``"null"`` for saved result tables) that text reads as
     NULL and an empty quoted field as empty text; otherwise both are NULL.
     """
-    if multi_line is None:
-        multi_line = spans_lines(spark, path)
-    reader = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("lineSep", "\n").option("escape", '"').option("mode", "PERMISSIVE"))
+    options = {"escape": '"', "mode": "PERMISSIVE"} | ({} if null_value is None else {"nullValue": null_value})
+    before = quotes_before(spark, path) if multi_line in (None, True) else None
+    if before is None:
+        rows = spark.read.options(header=True, lineSep="\n", **options).schema(schema).csv(path)
+    else:
+        declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        rows = csv_records(spark, path, before).where("value != ''").select(
+            F.from_csv("value", declared, options | {"multiLine": "true"}).alias("r")).select("r.*")
     if null_value is not None:
-        return reader.option("nullValue", null_value).schema(schema).csv(path)
-    rows = reader.schema(schema).csv(path)
+        return rows
     return rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == StringType()
                          else F.col(f.name) for f in schema.fields])
 
