@@ -25,21 +25,62 @@ IDS = ["subject_id", "hadm_id", "icustay_id"]
 DAY = cb.DAY_SECONDS
 
 
-def early_chart(icustays: DataFrame, chart: DataFrame) -> DataFrame:
-    """Chart rows that a first-day feature can use: its items, within a day of admission.
-
-    One scan of the long chart table serves ventilation, vital signs, coma
-    scale, masks and weights; each still applies its own window.
+#: Charted items of each first-day feature.
+CHART_FEATURES = {
+    "vitals": tuple(code for c in cb.VITALS for code in c.codes),
+    "gcs": cb.GCS_MOTOR_CODES + cb.GCS_VERBAL_CODES + cb.GCS_EYES_CODES,
+    "vent": cb.VENT_SETTING_CODES + (cb.VENT_TYPE_CODE, cb.O2_DEVICE_CODE),
+    "mask": cb.CPAP_CODES,
+    "weight": cb.WEIGHT_KG_CODES + (cb.WEIGHT_LB_CODE, cb.WEIGHT_OZ_CODE),
+}
+
+
+def chart_moments(icustays: DataFrame, chart: DataFrame, features=tuple(CHART_FEATURES)) -> DataFrame:
+    """What was charted at each time within a day of a stay's start: one row per stay and time, with
+    the values that the named features need.
+
+    One scan and one shuffle of the long chart table serve them all.  Rows are
+    summed up by stay and time before the stay's start is joined, so even a stay with a large share of
+    all rows has at most one row a second left, and it is split by time on the way there.  ``own``
+    says whether the patient and admission of the rows are the stay's too.
     """
-    codes = {code for c in cb.VITALS for code in c.codes}.union(
-        cb.VENT_SETTING_CODES, (cb.VENT_TYPE_CODE, cb.O2_DEVICE_CODE), cb.GCS_MOTOR_CODES,
-        cb.GCS_VERBAL_CODES, cb.GCS_EYES_CODES, cb.CPAP_CODES, cb.WEIGHT_KG_CODES,
-        (cb.WEIGHT_LB_CODE, cb.WEIGHT_OZ_CODE))
-    rows = chart.where(F.col("itemid").isin(*sorted(codes))).select(
-        *IDS, "charttime", "itemid", "value", "valuenum")
-    stays = icustays.select(F.col("icustay_id").alias("_stay"), "intime")
-    return rows.join(stays, (F.col("icustay_id") == F.col("_stay"))
-                     & within("charttime", "intime", -DAY, DAY), "left_semi")
+    item, value, v = F.col("itemid"), F.col("value"), F.col("valuenum")
+    name, kept = _concept_value(cb.VITALS)
+    tube = F.lit(False)
+    for code, text in cb.GCS_VERBAL_TUBE:
+        tube = tube | ((item == code) & (value == text))
+    kg = first_match([(item.isin(*cb.WEIGHT_KG_CODES), v), (item == cb.WEIGHT_LB_CODE, v * cb.LB_TO_KG),
+                      (item == cb.WEIGHT_OZ_CODE, v * cb.OZ_TO_KG)])
+    charted = lambda feature: item.isin(*CHART_FEATURES[feature])
+    weighed = F.when(charted("weight") & (v != 0), kg)
+    pick = lambda n: F.when(F.col("concept") == n, F.col("kept"))
+    sums = {
+        "vitals": [F.max(charted("vitals")).alias("vitals")] + [
+            f(pick(n)).alias(f"{n}_{end}") for n in cb.VITAL_NAMES for end, f in (("min", F.min), ("max", F.max))],
+        "gcs": [F.max(charted("gcs")).alias("gcs"),
+                F.max(F.when(item.isin(*cb.GCS_MOTOR_CODES), v)).alias("gcsmotor"),
+                F.max(F.when(item.isin(*cb.GCS_VERBAL_CODES), F.when(tube, 0.0).otherwise(v))).alias("gcsverbal"),
+                F.max(F.when(item.isin(*cb.GCS_EYES_CODES), v)).alias("gcseyes")],
+        "vent": [F.max(present("value") & _mech_vent(include_speech=False)).alias("ventilated")],
+        "mask": [F.max(charted("mask") & value.isin(*cb.CPAP_VALUES)).alias("masked")],
+        "weight": [F.sum(weighed).alias("kg"), F.count(weighed).alias("weighed")],
+    }
+    codes = sorted({code for feature in features for code in CHART_FEATURES[feature]})
+    rows = chart.where(item.isin(*codes)).select(*IDS, "charttime", "itemid", "value", "valuenum")
+    if "vitals" in features:
+        rows = rows.withColumns({"concept": name, "kept": kept})
+    moments = rows.groupBy(*IDS, "charttime").agg(*[s for feature in features for s in sums[feature]])
+    dates = F.sequence(F.to_date(shifted("intime", -DAY)), F.to_date(shifted("intime", DAY)))
+    stays = icustays.select(*[F.col(c).alias(f"_{c}") for c in IDS], "intime", F.explode(dates).alias("_date"))
+    return (moments.join(stays, (F.col("icustay_id") == F.col("_icustay_id")) & (F.to_date("charttime") == F.col("_date"))
+                         & within("charttime", "intime", -DAY, DAY))
+            .withColumn("own", (F.col("subject_id") == F.col("_subject_id")) & (F.col("hadm_id") == F.col("_hadm_id")))
+            .drop("_date", *[f"_{c}" for c in IDS]))
+
+
+def _moments(icustays: DataFrame, chart: DataFrame, feature: str) -> DataFrame:
+    """``chart`` itself if it is a table of ``chart_moments``, else what it holds for one feature."""
+    return chart if "own" in chart.columns else chart_moments(icustays, chart, (feature, ))
 
 
 def _every_stay(icustays: DataFrame, per_stay: DataFrame, on: str | list[str] = "icustay_id"
@@ -118,12 +159,7 @@ def vent_duration_first_day(icustays: DataFrame, episodes: DataFrame) -> DataFra
 
 def vent_first_day(icustays: DataFrame, chart: DataFrame) -> DataFrame:
     """Whether each stay was ventilated on day 1 (speech code 648 does not count)."""
-    codes = cb.VENT_SETTING_CODES + (cb.VENT_TYPE_CODE, cb.O2_DEVICE_CODE)
-    rows = (chart.where(F.col("icustay_id").isNotNull() & present("value")
-                        & F.col("itemid").isin(*codes) & _mech_vent(include_speech=False))
-            .select("icustay_id", "charttime"))
-    hits = (icustays.select("icustay_id", "intime").join(rows, "icustay_id")
-            .where(within("charttime", "intime", 0, DAY))
+    hits = (_moments(icustays, chart, "vent").where(F.col("ventilated") & within("charttime", "intime", 0, DAY))
             .groupBy("icustay_id").agg(F.lit(1).alias("mechvent")))
     return (_every_stay(icustays, hits)
             .select(*IDS, F.coalesce("mechvent", F.lit(0)).cast("int").alias("mechvent")))
@@ -157,12 +193,9 @@ def vital_values(icustays: DataFrame, chart: DataFrame) -> DataFrame:
 
 def vitals_first_day(icustays: DataFrame, chart: DataFrame) -> DataFrame:
     """Lowest and highest of eight vital signs on day 1, implausible values dropped."""
-    v = vital_values(icustays, chart)
-    aggs = []
-    for n in cb.VITAL_NAMES:
-        pick = F.when(F.col("concept") == n, F.col("value"))
-        aggs += [F.min(pick).alias(f"{n}_min"), F.max(pick).alias(f"{n}_max")]
-    return v.groupBy(*IDS).agg(*aggs)
+    rows = _moments(icustays, chart, "vitals").where(F.col("vitals") & F.col("own") & within("charttime", "intime", 0, DAY))
+    return rows.groupBy(*IDS).agg(*[f(f"{n}_{end}").alias(f"{n}_{end}") for n in cb.VITAL_NAMES
+                                    for end, f in (("min", F.min), ("max", F.max))])
 
 
 # --------------------------------------------------------------------------
@@ -236,21 +269,9 @@ def labs_first_day(icustays: DataFrame, labevents: DataFrame) -> DataFrame:
 
 def gcs_components(icustays: DataFrame, chart: DataFrame) -> DataFrame:
     """Motor, verbal and eye parts and tube flag per stay and time on day 1."""
-    item, value = F.col("itemid"), F.col("value")
-    codes = cb.GCS_MOTOR_CODES + cb.GCS_VERBAL_CODES + cb.GCS_EYES_CODES
-    rows = (chart.where(item.isin(*codes))
-            .select("icustay_id", "charttime", "itemid", "value", "valuenum"))
-    j = (icustays.select("icustay_id", "intime").join(rows, "icustay_id")
-         .where(within("charttime", "intime", 0, DAY)))
-    tube = F.lit(False)
-    for code, text in cb.GCS_VERBAL_TUBE:
-        tube = tube | ((item == code) & (value == text))
-    verbal = F.when(item.isin(*cb.GCS_VERBAL_CODES),
-                    F.when(tube, F.lit(0.0)).otherwise(F.col("valuenum")))
-    out = j.groupBy("icustay_id", "charttime").agg(
-        F.max(F.when(item.isin(*cb.GCS_MOTOR_CODES), F.col("valuenum"))).alias("gcsmotor"),
-        F.max(verbal).alias("gcsverbal"),
-        F.max(F.when(item.isin(*cb.GCS_EYES_CODES), F.col("valuenum"))).alias("gcseyes"))
+    parts = ("gcsmotor", "gcsverbal", "gcseyes")
+    out = (_moments(icustays, chart, "gcs").where(F.col("gcs") & within("charttime", "intime", 0, DAY))
+           .groupBy("icustay_id", "charttime").agg(*[F.max(c).alias(c) for c in parts]))
     return out.withColumn("endotrachflag",
                           F.when(F.col("gcsverbal") == 0, 1).otherwise(0).cast("int"))
 
@@ -488,11 +509,7 @@ def comorbidities(diagnoses_icd: DataFrame) -> DataFrame:
 
 def cpap_window(icustays: DataFrame, chart: DataFrame) -> DataFrame:
     """Padded interval of day-1 mask ventilation (CPAP or BiPAP) per stay."""
-    rows = (chart.where(F.col("itemid").isin(*cb.CPAP_CODES)
-                        & F.col("value").isin(*cb.CPAP_VALUES))
-            .select("icustay_id", "charttime"))
-    j = (icustays.select("icustay_id", "intime").join(rows, "icustay_id")
-         .where(within("charttime", "intime", 0, DAY)))
+    j = _moments(icustays, chart, "mask").where(F.col("masked") & within("charttime", "intime", 0, DAY))
     return j.groupBy("icustay_id").agg(
         shifted(F.min("charttime"), -cb.CPAP_PAD_BEFORE_SECONDS).alias("starttime"),
         shifted(F.max("charttime"), cb.CPAP_PAD_AFTER_SECONDS).alias("endtime"))
@@ -526,16 +543,8 @@ def pf_ratio_by_vent(abg: DataFrame, episodes: DataFrame) -> DataFrame:
 
 def stay_weight(icustays: DataFrame, chart: DataFrame, echo: DataFrame) -> DataFrame:
     """Body weight in kg per stay: mean charted weight near admission, else echo weight."""
-    item, v = F.col("itemid"), F.col("valuenum")
-    codes = cb.WEIGHT_KG_CODES + (cb.WEIGHT_LB_CODE, cb.WEIGHT_OZ_CODE)
-    kg = first_match([(item.isin(*cb.WEIGHT_KG_CODES), v),
-                      (item == cb.WEIGHT_LB_CODE, v * cb.LB_TO_KG),
-                      (item == cb.WEIGHT_OZ_CODE, v * cb.OZ_TO_KG)])
-    rows = (chart.where(item.isin(*codes) & v.isNotNull() & (v != 0))
-            .select("icustay_id", "charttime", kg.alias("kg")))
-    charted = (icustays.select("icustay_id", "intime").join(rows, "icustay_id")
-               .where(within("charttime", "intime", -DAY, DAY))
-               .groupBy("icustay_id").agg(F.avg("kg").alias("weight_chart")))
+    charted = (_moments(icustays, chart, "weight").groupBy("icustay_id")
+               .agg((F.sum("kg") / F.nullif(F.sum("weighed"), F.lit(0))).alias("weight_chart")))
     reports = echo.where(F.col("hadm_id").isNotNull()).select(
         "hadm_id", F.col("chartdate").cast("timestamp").alias("day"),
         (F.col("weight") * cb.LB_TO_KG).alias("kg"))

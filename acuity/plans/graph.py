@@ -5,8 +5,8 @@
 object, so a job can persist or save it once and reuse it.  ``override``
 lets a job replace any product by a saved copy, which cuts the plan there
 (see ``jobs``).  Text settings (stop words, vocabulary limits) are
-instance parameters.  With ``shared`` the inputs that several scores have in
-common are computed once and kept, instead of once for each use.
+instance parameters.  The products named in ``kept`` are computed once and
+kept, instead of once for each use.
 """
 
 from __future__ import annotations
@@ -27,21 +27,23 @@ from acuity.session import materialize
 from acuity.sources.tables import SourceTables
 
 
-#: Kept by a shared graph: the narrowed chart table and what more than one score reads.
-SHARED = frozenset(("early_chart", "vitals_first_day", "labs_first_day", "gcs_first_day",
-                    "urine_first_day", "vent_episodes", "arterial_blood_gas"))
+#: Read by several features of any one score.
+ONE_SCORE = frozenset(("chart_moments", ))
+#: Read by several scores, or by several features of one.
+SEVERAL_SCORES = ONE_SCORE | {"vitals_first_day", "labs_first_day", "gcs_first_day", "urine_first_day",
+                              "vent_episodes", "arterial_blood_gas"}
 
 
 class QueryGraph:
     def __init__(self, tables: SourceTables, stopwords=tx.DEFAULT_STOPWORDS,
                  token_stopwords=tx.DEFAULT_TOKEN_STOPWORDS, min_df: int = cb.MIN_DOC_FREQ,
-                 vocab_size: int = cb.VOCAB_SIZE, shared: bool = False):
+                 vocab_size: int = cb.VOCAB_SIZE, kept: frozenset[str] = frozenset()):
         self.t = tables
         self.stopwords = stopwords
         self.token_stopwords = token_stopwords
         self.min_df = min_df
         self.vocab_size = vocab_size
-        self.shared = shared
+        self.kept = kept
         self._built: dict[str, object] = {}
 
     def override(self, name: str, df: DataFrame) -> None:
@@ -52,7 +54,7 @@ class QueryGraph:
             raise AttributeError(name)
         if name not in self._built:
             built = _BUILDERS[name](self)
-            self._built[name] = materialize(built) if self.shared and name in SHARED else built
+            self._built[name] = materialize(built) if name in self.kept else built
         return self._built[name]
 
 
@@ -60,7 +62,9 @@ _BUILDERS = {
     "urine_first_day": lambda g: ft.urine_first_day(g.t.icustays, g.t.outputevents),
     "vent_events": lambda g: ft.vent_events(g.t.chart),
     "vent_episodes": lambda g: ft.vent_episodes(g.vent_events),
-    "early_chart": lambda g: ft.early_chart(g.t.icustays, g.t.chart) if g.shared else g.t.chart,
+    "chart_moments": lambda g: ft.chart_moments(g.t.icustays, g.t.chart),
+    # without a kept table, a feature reads from the chart only what it needs itself
+    "early_chart": lambda g: g.chart_moments if "chart_moments" in g.kept else g.t.chart,
     "vent_first_day": lambda g: ft.vent_first_day(g.t.icustays, g.early_chart),
     "vitals_first_day": lambda g: ft.vitals_first_day(g.t.icustays, g.early_chart),
     "rrt_first_day": lambda g: ft.rrt_first_day(g.t.icustays, g.t.chart, g.t.inputevents_mv,

@@ -24,7 +24,7 @@ from acuity.plans import models as ml
 from acuity.plans import text as tx
 from acuity.plans import topics as tp
 from acuity.plans.checks import SOURCE_TABLE_NAMES
-from acuity.plans.graph import SAVED_TABLES, QueryGraph
+from acuity.plans.graph import SAVED_TABLES, SEVERAL_SCORES, QueryGraph
 from acuity.session import materialize
 from acuity.sources.ingest import chart_ingest_table, note_ingest
 from acuity.sources.sinks import export_predictions, is_complete, write_table, write_table_csv
@@ -72,7 +72,7 @@ def severity_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet")
     if not is_complete(spark, chart_path):
         chart_ingest_table(spark, tables.chartevents, chart_path)
     tables.override("chart", spark.read.parquet(chart_path))
-    g = QueryGraph(tables, shared=True)
+    g = QueryGraph(tables, kept=SEVERAL_SCORES)
     counts = []
     for name in SAVED_TABLES:
         path = f"{out}/{name}"
@@ -124,7 +124,7 @@ def csv_export_run(spark: SparkSession, severity_out: str, out: str) -> DataFram
 
 def _text_graph(spark: SparkSession, root: str, severity_out: str | None, fmt: str = "parquet",
                 stopwords=tx.DEFAULT_STOPWORDS) -> QueryGraph:
-    g = QueryGraph(SourceTables(spark, root, fmt), stopwords=stopwords, shared=True)
+    g = QueryGraph(SourceTables(spark, root, fmt), stopwords=stopwords, kept=SEVERAL_SCORES)
     if severity_out:
         for name in ("oasis_scores", "sapsii_scores", "sofa_scores"):
             if is_complete(spark, f"{severity_out}/{name}"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acuity import __version__
 from acuity.plans import features as ft
-from acuity.plans.graph import QueryGraph
+from acuity.plans.graph import ONE_SCORE, SEVERAL_SCORES, QueryGraph
 from acuity.sources.ingest import chart_ingest as _chart_ingest
 from acuity.sources.ingest import note_ingest as _note_ingest
 from acuity.session import shared_folder
@@ -25,9 +25,9 @@ def _graph(spark: SparkSession, root: str) -> QueryGraph:
     return QueryGraph(SourceTables(spark, root))
 
 
-def _scores(spark: SparkSession, root: str) -> QueryGraph:
+def _scores(spark: SparkSession, root: str, kept: frozenset[str] = SEVERAL_SCORES) -> QueryGraph:
     """A graph that computes what several scores have in common once."""
-    return QueryGraph(SourceTables(spark, root), shared=True)
+    return QueryGraph(SourceTables(spark, root), kept=kept)
 
 
 # ----- ingest ---------------------------------------------------------------
@@ -186,17 +186,17 @@ def vasopressor_rates(spark, root):
 
 def oasis_scores(spark, root):
     """OASIS components, total and probability of death per ICU stay."""
-    return _scores(spark, root).oasis_scores
+    return _scores(spark, root, ONE_SCORE).oasis_scores
 
 
 def sapsii_scores(spark, root):
     """SAPS II components, total and probability of death per ICU stay."""
-    return _scores(spark, root).sapsii_scores
+    return _scores(spark, root, ONE_SCORE).sapsii_scores
 
 
 def sofa_scores(spark, root):
     """SOFA organ scores and total per ICU stay."""
-    return _scores(spark, root).sofa_scores
+    return _scores(spark, root, ONE_SCORE).sofa_scores
 
 
 def daily_sofa(spark, root):
@@ -339,7 +339,7 @@ def oasis_calibration(spark, root):
     """Predicted against observed death in ten OASIS probability bands."""
     from acuity.plans.scores import oasis_calibration as calibration
 
-    return calibration(_scores(spark, root).oasis_scores)
+    return calibration(_scores(spark, root, ONE_SCORE).oasis_scores)
 
 
 def score_auc_by_careunit(spark, root):
