@@ -204,7 +204,7 @@ def vitals_first_day(icustays: DataFrame, chart: DataFrame) -> DataFrame:
 
 def rrt_evidence(chart: DataFrame, inputevents_mv: DataFrame,
                  procedureevents_mv: DataFrame) -> DataFrame:
-    """Dialysis evidence rows: icustay_id, time and whether it needs a CareVue stay."""
+    """Dialysis evidence rows: icustay_id, time, whether it needs a CareVue stay, and its kind."""
     item, value = F.col("itemid"), F.col("value")
     cv_only = ((item.isin(*cb.RRT_CV_PRESENT_CODES) & present("value"))
                | (item.isin(*cb.RRT_CV_LINE_CODES) & (value == cb.RRT_CV_LINE_VALUE))
@@ -214,12 +214,15 @@ def rrt_evidence(chart: DataFrame, inputevents_mv: DataFrame,
                    + cb.RRT_MV_CHART_CODES)
     ch = (chart.where(item.isin(*chart_codes) & (cv_only | any_stay))
           .select("icustay_id", F.col("charttime").alias("t"),
-                  F.coalesce(cv_only, F.lit(False)).alias("carevue_only")))
+                  F.coalesce(cv_only, F.lit(False)).alias("carevue_only"),
+                  F.when(cv_only, "chart_cv").otherwise("chart_mv").alias("kind")))
     iv = (inputevents_mv.where(F.col("itemid").isin(*cb.RRT_MV_INPUT_CODES)
                                & (F.col("amount") > 0))
-          .select("icustay_id", F.col("starttime").alias("t"), F.lit(False).alias("carevue_only")))
+          .select("icustay_id", F.col("starttime").alias("t"), F.lit(False).alias("carevue_only"),
+                  F.lit("input_mv").alias("kind")))
     pr = (procedureevents_mv.where(F.col("itemid").isin(*cb.RRT_MV_PROCEDURE_CODES))
-          .select("icustay_id", F.col("starttime").alias("t"), F.lit(False).alias("carevue_only")))
+          .select("icustay_id", F.col("starttime").alias("t"), F.lit(False).alias("carevue_only"),
+                  F.lit("procedure_mv").alias("kind")))
     return ch.unionByName(iv).unionByName(pr)
 
 
@@ -244,6 +247,25 @@ def rrt_any_time(icustays, chart, inputevents_mv, procedureevents_mv) -> DataFra
     return _rrt(icustays, chart, inputevents_mv, procedureevents_mv, first_day=False)
 
 
+def dialysis_days(icustays, chart, inputevents_mv, procedureevents_mv, datetimeevents) -> DataFrame:
+    """Days of each stay with dialysis evidence, and 1 or 0 for each of its five kinds.
+
+    Day 1 begins with the stay.  A row exactly between two days counts for both; rows before the
+    stay don't count.
+    """
+    dated = (datetimeevents.where(F.col("itemid").isin(*cb.RRT_MV_DATETIME_CODES))
+             .select("icustay_id", F.col("charttime").alias("t"), F.lit(False).alias("carevue_only"),
+                     F.lit("datetime_mv").alias("kind")))
+    evidence = rrt_evidence(chart, inputevents_mv, procedureevents_mv).unionByName(dated)
+    after = (F.unix_micros("t") - F.unix_micros("intime")) / (DAY * 1_000_000)
+    days = F.sequence(F.greatest(F.ceil(after), F.lit(1)).cast("int"), (F.floor(after) + 1).cast("int"))
+    rows = (icustays.select(*IDS, "intime", "dbsource").join(evidence, "icustay_id")
+            .where((F.col("t") >= F.col("intime")) & (~F.col("carevue_only") | (F.col("dbsource") == "carevue")))
+            .select(*IDS, "kind", F.explode(days).alias("day")))
+    kinds = ("chart_cv", "chart_mv", "input_mv", "datetime_mv", "procedure_mv")
+    return rows.groupBy(*IDS, "day").agg(*[F.max((F.col("kind") == k).cast("int")).alias(k) for k in kinds])
+
+
 # --------------------------------------------------------------------------
 # Laboratory values
 # --------------------------------------------------------------------------

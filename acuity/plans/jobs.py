@@ -27,8 +27,12 @@ from acuity.plans.checks import SOURCE_TABLE_NAMES
 from acuity.plans.graph import SAVED_TABLES, SEVERAL_SCORES, QueryGraph
 from acuity.session import materialize
 from acuity.sources.ingest import chart_ingest_table, note_ingest
-from acuity.sources.sinks import export_predictions, is_complete, write_table, write_table_csv
-from acuity.sources.tables import SourceTables, read_typed_csv, source_key
+from acuity.sources.sinks import export_predictions, is_complete, write_sorted_csv, write_table, write_table_csv
+from acuity.sources.tables import SourceTables, read_csv_in_order, read_typed_csv, source_key
+
+
+#: Source tables that are published for SQL.
+CATALOG_SOURCES = (*SOURCE_TABLE_NAMES, "datetimeevents", "d_items")
 
 
 def claim(spark: SparkSession, root: str, out: str) -> None:
@@ -122,6 +126,66 @@ def csv_export_run(spark: SparkSession, severity_out: str, out: str) -> DataFram
     return reduce(DataFrame.unionByName, reports).select("table_name", "column_name", "position", "rows", "filled")
 
 
+#: Order of the exported severity tables; the others are ordered by stay.
+EXPORT_ORDER = {name: ("subject_id", "hadm_id", "icustay_id") for name in (
+    "urine_first_day", "vent_first_day", "vitals_first_day", "labs_first_day")} | {
+    "blood_gas_first_day": ("subject_id", "hadm_id", "icustay_id", "charttime"), "echo_reports": ("row_id", ),
+    "vent_episodes": ("icustay_id", "ventnum"), "arterial_blood_gas": ("icustay_id", "charttime")}
+
+
+def sorted_export_run(spark: SparkSession, severity_out: str, out: str) -> DataFrame:
+    """Saved severity tables → one CSV file each with its rows in order.
+
+    Returns every record as it stands in the files: its table, line, ids and time.
+    """
+    found = []
+    for name in SAVED_TABLES:
+        table = spark.read.parquet(f"{severity_out}/{name}")
+        write_sorted_csv(table, f"{out}/{name}", EXPORT_ORDER.get(name, ("icustay_id", )), single_file=True)
+        rows = read_csv_in_order(spark, f"{out}/{name}", table.schema, "null")
+        time = next((c for c in ("charttime", "starttime") if c in table.columns), None)
+        found.append(rows.select(
+            F.lit(name).alias("table_name"), F.col("line").cast("bigint"),
+            *[(F.col(c) if c in table.columns else F.lit(None)).cast("bigint").alias(c)
+              for c in ("subject_id", "hadm_id", "icustay_id")],
+            (F.col(time) if time else F.lit(None)).cast("timestamp").alias("time")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def publish(table: DataFrame, name: str, path: str, buckets: int) -> None:
+    """Saves a table under a name for SQL, replacing one of that name.
+
+    Rows with a stay id are dealt to ``buckets`` by it, one file each, so that a join of two such tables
+    on the stay reads matching buckets and shuffles nothing.
+    """
+    writer = table.write
+    if "icustay_id" in table.columns:
+        writer = (table.repartition(buckets, "icustay_id").write.bucketBy(buckets, "icustay_id").sortBy("icustay_id"))
+    writer.mode("overwrite").option("path", path).saveAsTable(name)
+
+
+def sql_catalog_run(spark: SparkSession, root: str, severity_out: str, out: str, database: str = "default",
+                    buckets: int = 16) -> DataFrame:
+    """Publishes source and severity tables in ``database``, each under its own name, for SQL.
+
+    A source table is published where it lies and is not copied.  Returns each table's size as SQL over
+    the names answers it.  Publishing again replaces a table.
+    """
+    for name in CATALOG_SOURCES:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", f"{root}/{name}.parquet", "parquet")
+    for name in SAVED_TABLES:
+        publish(spark.read.parquet(f"{severity_out}/{name}"), f"{database}.{name}", f"{out}/{name}", buckets)
+    texts = []
+    for name in (*CATALOG_SOURCES, *SAVED_TABLES):
+        columns = [c.lower() for c in spark.table(f"{database}.{name}").columns]
+        patients = "COUNT(DISTINCT SUBJECT_ID)" if "subject_id" in columns else "CAST(NULL AS BIGINT)"
+        kind = "source" if name in CATALOG_SOURCES else "severity"
+        texts.append(f"SELECT '{name}' AS table_name, '{kind}' AS kind, {len(columns)} AS columns, "
+                     f"COUNT(*) AS rows, {patients} AS patients FROM {database}.{name.upper()}")
+    return spark.sql(" UNION ALL ".join(texts))
+
+
 def _text_graph(spark: SparkSession, root: str, severity_out: str | None, fmt: str = "parquet",
                 stopwords=tx.DEFAULT_STOPWORDS) -> QueryGraph:
     g = QueryGraph(SourceTables(spark, root, fmt), stopwords=stopwords, kept=SEVERAL_SCORES)

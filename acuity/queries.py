@@ -85,6 +85,12 @@ def rrt_any_time(spark, root):
     return _graph(spark, root).rrt_any_time
 
 
+def dialysis_days(spark, root):
+    """Days of each ICU stay with recorded dialysis, and by which kinds of evidence."""
+    t = SourceTables(spark, root)
+    return ft.dialysis_days(t.icustays, t.chart, t.inputevents_mv, t.procedureevents_mv, t.datetimeevents)
+
+
 def labs_first_day(spark, root):
     """Minimum and maximum of 18 lab values around the first day, per ICU stay."""
     return _graph(spark, root).labs_first_day
@@ -226,6 +232,11 @@ def structured_features(spark, root):
     return _scores(spark, root).structured_features
 
 
+def feature_preview(spark, root):
+    """The first twenty rows of the structured model inputs, by patient and admission."""
+    return structured_features(spark, root).orderBy("subject_id", "hadm_id").limit(20)
+
+
 # ----- text and topics ------------------------------------------------------
 
 def eligible_notes(spark, root):
@@ -414,11 +425,19 @@ def vital_quantiles_approx(spark, root):
 
 
 def label_items(spark, root):
-    """Chart rows with item labels from the code book's item dictionary."""
+    """Chart rows with their item's label from the item dictionary."""
     from acuity.plans import checks
 
     t = SourceTables(spark, root)
-    return checks.label_items(t.chart, checks.item_dictionary(spark))
+    return checks.label_items(t.chart, t.d_items)
+
+
+def item_usage(spark, root):
+    """Every charted item with its dictionary label, its rows, stays and first and last time."""
+    from acuity.plans import checks
+
+    t = SourceTables(spark, root)
+    return checks.item_usage({name: t.table(name) for name in checks.EVENT_TABLES}, t.d_items)
 
 
 # ----- batch jobs -----------------------------------------------------------
@@ -446,6 +465,24 @@ def csv_export_run(spark, root):
     return jobs.csv_export_run(spark, saved, output_root(spark, "csv_export_run", root))
 
 
+def sorted_export_run(spark, root):
+    """Write each severity table as one CSV file in order; every record with its place in the file."""
+    from acuity.plans import jobs
+
+    saved = output_root(spark, "severity_run", root)
+    jobs.severity_run(spark, root, saved)
+    return jobs.sorted_export_run(spark, saved, output_root(spark, "sorted_export_run", root))
+
+
+def sql_catalog_run(spark, root):
+    """Publish source and severity tables by name for SQL; one row per table with its size."""
+    from acuity.plans import jobs
+
+    saved = output_root(spark, "severity_run", root)
+    jobs.severity_run(spark, root, saved)
+    return jobs.sql_catalog_run(spark, root, saved, output_root(spark, "sql_catalog_run", root))
+
+
 def topic_model_run(spark, root):
     """Fit and save vocabulary, IDF and topic model on training text; top terms per topic."""
     from acuity.plans import jobs

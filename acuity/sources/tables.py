@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -61,6 +61,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
                          else F.col(f.name) for f in schema.fields])
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema: StructType, null_value: str) -> DataFrame:
+    """The records of CSV files with ``line``, their place from 1 when the files are read by name.
+    No record may hold a line break.  Places are counted in each range of a file that a task reads."""
+    rows = spark.read.options(header=True, lineSep="\n", escape='"', nullValue=null_value).schema(schema).csv(path).select(
+        "*", F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_range"),
+        F.monotonically_increasing_id().alias("_at"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy("_at"))
+    return (rows.withColumn("_inside", inside).join(ranges, "_range")
+            .withColumn("line", F.col("_before") + F.col("_inside")).drop("_range", "_at", "_inside", "_before"))
+
+
 def source_key(spark: SparkSession, root: str) -> str:
     """A short key of an extract's files: their names, sizes and times of change.  It changes when
     any table is replaced, in every store that Spark reads."""

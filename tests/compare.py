@@ -10,7 +10,7 @@ import pandas as pd
 
 SOURCE_TABLES = ("patients", "admissions", "icustays", "chartevents", "labevents", "outputevents",
                  "inputevents_cv", "inputevents_mv", "procedureevents_mv", "noteevents",
-                 "services", "diagnoses_icd", "holdout_patients")
+                 "services", "diagnoses_icd", "holdout_patients", "datetimeevents", "d_items")
 
 
 def data_dir(scale: str) -> str:
