@@ -17,4 +17,4 @@ Layout:
     queries.py  one (spark, root) function per named query
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -29,8 +29,10 @@ from acuity.sources.tables import SourceTables
 
 #: Read by several features of any one score.
 ONE_SCORE = frozenset(("chart_moments", ))
+#: Read by several steps of any text product.
+TEXTS = frozenset(("clean_notes", ))
 #: Read by several scores, or by several features of one.
-SEVERAL_SCORES = ONE_SCORE | {"vitals_first_day", "labs_first_day", "gcs_first_day", "urine_first_day",
+SEVERAL_SCORES = ONE_SCORE | TEXTS | {"vitals_first_day", "labs_first_day", "gcs_first_day", "urine_first_day",
                               "vent_episodes", "arterial_blood_gas"}
 
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 import json
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -26,7 +27,7 @@ from acuity.plans import topics as tp
 from acuity.plans.checks import SOURCE_TABLE_NAMES
 from acuity.plans.graph import SAVED_TABLES, SEVERAL_SCORES, QueryGraph
 from acuity.session import materialize
-from acuity.sources.ingest import chart_ingest_table, note_ingest
+from acuity.sources.ingest import chart_ingest_table, note_ingest, note_ingest_table
 from acuity.sources.sinks import export_predictions, is_complete, write_sorted_csv, write_table, write_table_csv
 from acuity.sources.tables import SourceTables, read_csv_in_order, read_typed_csv, source_key
 
@@ -62,6 +63,12 @@ def _save_or_load(spark: SparkSession, df_fn, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _flat_notes(spark: SparkSession, tables: SourceTables, out: str) -> DataFrame:
+    """The job's own table of flattened notes, written once."""
+    path = f"{out}/notes_flat"
+    return spark.read.parquet(path) if is_complete(spark, path) else note_ingest_table(spark, tables.noteevents, path)
+
+
 def severity_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Source tables → typed chart table → fourteen saved feature and score tables.
 
@@ -76,6 +83,7 @@ def severity_run(spark: SparkSession, root: str, out: str, fmt: str = "parquet")
     if not is_complete(spark, chart_path):
         chart_ingest_table(spark, tables.chartevents, chart_path)
     tables.override("chart", spark.read.parquet(chart_path))
+    tables.override("notes", _flat_notes(spark, tables, out))
     g = QueryGraph(tables, kept=SEVERAL_SCORES)
     counts = []
     for name in SAVED_TABLES:
@@ -200,12 +208,16 @@ def topic_model_run(spark: SparkSession, root: str, out: str, fmt: str = "parque
                     stopwords=tx.DEFAULT_STOPWORDS) -> DataFrame:
     """Split patients, fit vocabulary, IDF and the topic model on training text; save them.
 
-    Saves ``vocabulary``, ``idf``, ``lda`` (the fitted model),
+    Saves ``vocabulary``, ``idf``, ``lda`` (the fitted model), ``text_pipeline`` (from cleaned
+    text to topic shares, to load as one object), the flattened and the cleaned notes,
     ``topic_mixture``, ``dominant_topic_counts`` and ``topic_top_terms``
     under ``out`` and returns the top-terms report.
     """
     claim(spark, root, out)
     g = _text_graph(spark, root, None, fmt, stopwords)
+    g.t.override("notes", _flat_notes(spark, g.t, out))
+    # terms, documents and tokens all start from the cleaned notes
+    g.override("clean_notes", _save_or_load(spark, lambda: g.clean_notes, f"{out}/clean_notes"))
     vocab = _save_or_load(spark, lambda: g.note_vocabulary, f"{out}/vocabulary")
     g.override("note_vocabulary", vocab)
     idf = _save_or_load(spark, lambda: g.idf_weights, f"{out}/idf")
@@ -216,6 +228,10 @@ def topic_model_run(spark: SparkSession, root: str, out: str, fmt: str = "parque
             g.override("topic_lda", LocalLDAModel.load(lda_path))
         else:
             g.topic_lda.write().overwrite().save(lda_path)
+        # the mark comes last, so a stop while the parts are saved is noticed
+        if not is_complete(spark, f"{out}/text_pipeline_saved"):
+            tp.text_pipeline(idf, g.topic_lda, g.token_stopwords).write().overwrite().save(f"{out}/text_pipeline")
+            write_table(spark.createDataFrame([("text_pipeline", )], "value string"), f"{out}/text_pipeline_saved", fmt="text")
     mix = _save_or_load(spark, lambda: g.topic_mixture, f"{out}/topic_mixture")
     g.override("topic_mixture", mix)
     _save_or_load(spark, lambda: g.dominant_topic_counts, f"{out}/dominant_topic_counts")
@@ -275,26 +291,23 @@ def note_scoring_run(spark: SparkSession, notes: DataFrame, topics_out: str,
     """
     clean = tx.clean_notes(tx.eligible_notes(note_ingest(notes)), stopwords)
     everyone = clean.select("subject_id").distinct().withColumn("test", F.lit(None).cast("int"))
-    tokens = materialize(tx.note_tokens(tx.admission_documents(clean, everyone)))
-    vocabulary = spark.read.parquet(f"{topics_out}/vocabulary")
-    keys = ["subject_id", "hadm_id"]
+    documents = tx.admission_documents(clean, everyone)
+    vocabulary, keys = spark.read.parquet(f"{topics_out}/vocabulary"), ["subject_id", "hadm_id"]
+    if vocabulary.isEmpty():
+        tokens = materialize(tp.zero_mixture(tx.note_tokens(documents), keep=["tokens"]))
+    else:
+        tokens = materialize(PipelineModel.load(f"{topics_out}/text_pipeline").transform(documents).select(
+            *keys, "tokens", vector_to_array("topicDistribution").alias("topics")))
     known = (tokens.select(*keys, F.explode("tokens").alias("term"))
              .join(F.broadcast(vocabulary.select("term")), "term")
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("known")))
-    if vocabulary.isEmpty():
-        mixtures = tp.zero_mixture(tokens)
-    else:
-        vectors = tp.document_vectors(tokens, spark.read.parquet(f"{topics_out}/idf"))
-        mixtures = tp.topic_mixture(LocalLDAModel.load(f"{topics_out}/lda"), vectors)
     model = LogisticRegressionModel.load(f"{logistic_out}/models/notes")
-    scored = ml.predict_risk(model, mixtures.withColumn("features", array_to_vector("topics")))
-    t, k, s = tokens.alias("t"), known.alias("k"), scored.alias("s")
-    same = lambda a, b: (F.col(f"{a}.subject_id").eqNullSafe(F.col(f"{b}.subject_id"))
-                         & F.col(f"{a}.hadm_id").eqNullSafe(F.col(f"{b}.hadm_id")))
+    scored = ml.predict_risk(model, tokens.withColumn("features", array_to_vector("topics"))).alias("s")
+    same = (F.col("s.subject_id").eqNullSafe(F.col("k.subject_id")) & F.col("s.hadm_id").eqNullSafe(F.col("k.hadm_id")))
     n_known = F.coalesce("k.known", F.lit(0)).cast("bigint")
-    return t.join(k, same("t", "k"), "left").join(s, same("t", "s")).select(
-        "t.subject_id", "t.hadm_id", n_known.alias("known_tokens"),
-        (F.size("t.tokens") - n_known).cast("bigint").alias("unknown_tokens"), "s.topics", "s.probability")
+    return scored.join(known.alias("k"), same, "left").select(
+        "s.subject_id", "s.hadm_id", n_known.alias("known_tokens"),
+        (F.size("s.tokens") - n_known).cast("bigint").alias("unknown_tokens"), "s.topics", "s.probability")
 
 
 def describe(report: DataFrame) -> str:

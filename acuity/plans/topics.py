@@ -8,9 +8,11 @@ MLlib's LDA.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
@@ -32,6 +34,14 @@ def text_chain(idf: DataFrame) -> PipelineModel:
                            inputCol="counts", outputCol="features")])
 
 
+def text_pipeline(idf: DataFrame, model: LocalLDAModel, stopwords: Sequence[str]) -> PipelineModel:
+    """From a cleaned ``document`` to its ``topicDistribution``, as one object to save and load."""
+    return PipelineModel([
+        RegexTokenizer(inputCol="document", outputCol="words", pattern="[^a-zA-Z0-9_]"),
+        StopWordsRemover(inputCol="words", outputCol="tokens", stopWords=sorted(stopwords), caseSensitive=True),
+        *text_chain(idf).stages, model])
+
+
 def document_vectors(tokens: DataFrame, idf: DataFrame) -> DataFrame:
     """TF-IDF vector of every document of ``tokens`` (empty without vocabulary terms)."""
     return text_chain(idf).transform(tokens).select(*DOC_KEYS, "test", "features")
@@ -98,10 +108,10 @@ def empty_topic_terms(spark) -> DataFrame:
     return spark.createDataFrame([], "topic int, term_index int, weight double")
 
 
-def zero_mixture(doc_index: DataFrame, k: int = cb.TOPICS) -> DataFrame:
+def zero_mixture(doc_index: DataFrame, k: int = cb.TOPICS, keep: Sequence[str] = ("test", )) -> DataFrame:
     """All-zero topic shares per document, for an empty vocabulary."""
     zeros = F.array_repeat(F.lit(0.0), k)
-    return doc_index.select(*DOC_KEYS, "test", zeros.alias("topics"))
+    return doc_index.select(*DOC_KEYS, *keep, zeros.alias("topics"))
 
 
 def topic_mortality(table: DataFrame, top_terms: DataFrame, k: int = cb.TOPICS) -> DataFrame:

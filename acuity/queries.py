@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acuity import __version__
 from acuity.plans import features as ft
-from acuity.plans.graph import ONE_SCORE, SEVERAL_SCORES, QueryGraph
+from acuity.plans.graph import ONE_SCORE, SEVERAL_SCORES, TEXTS, QueryGraph
 from acuity.sources.ingest import chart_ingest as _chart_ingest
 from acuity.sources.ingest import note_ingest as _note_ingest
 from acuity.session import shared_folder
@@ -26,7 +26,7 @@ def _graph(spark: SparkSession, root: str) -> QueryGraph:
 
 
 def _scores(spark: SparkSession, root: str, kept: frozenset[str] = SEVERAL_SCORES) -> QueryGraph:
-    """A graph that computes what several scores have in common once."""
+    """A graph that computes once what several scores or text products have in common."""
     return QueryGraph(SourceTables(spark, root), kept=kept)
 
 
@@ -281,27 +281,27 @@ def idf_weights(spark, root):
 
 def tfidf_vectors(spark, root):
     """TF-IDF weight per document and vocabulary term."""
-    return _graph(spark, root).tfidf_vectors
+    return _scores(spark, root, TEXTS).tfidf_vectors
 
 
 def topic_model(spark, root):
     """Term distribution of each of the 50 fitted topics."""
-    return _graph(spark, root).topic_model
+    return _scores(spark, root, TEXTS).topic_model
 
 
 def topic_mixture(spark, root):
     """Topic proportions of every admission document."""
-    return _graph(spark, root).topic_mixture
+    return _scores(spark, root, TEXTS).topic_mixture
 
 
 def dominant_topic_counts(spark, root):
     """Training documents per dominant topic."""
-    return _graph(spark, root).dominant_topic_counts
+    return _scores(spark, root, TEXTS).dominant_topic_counts
 
 
 def topic_top_terms(spark, root):
     """The ten heaviest words of each topic."""
-    return _graph(spark, root).topic_top_terms
+    return _scores(spark, root, TEXTS).topic_top_terms
 
 
 # ----- models ---------------------------------------------------------------
@@ -496,8 +496,8 @@ def logistic_mortality_run(spark, root):
 
     topics_out = output_root(spark, "topic_model_run", root)
     jobs.topic_model_run(spark, root, topics_out)
-    return jobs.logistic_mortality_run(spark, root, output_root(spark, "logistic_run", root),
-                                       topics_out)
+    return jobs.logistic_mortality_run(spark, root, output_root(spark, "logistic_run", root), topics_out,
+                                       output_root(spark, "severity_run", root))
 
 
 def svm_mortality_run(spark, root):
@@ -506,7 +506,8 @@ def svm_mortality_run(spark, root):
 
     topics_out = output_root(spark, "topic_model_run", root)
     jobs.topic_model_run(spark, root, topics_out)
-    return jobs.svm_mortality_run(spark, root, output_root(spark, "svm_run", root), topics_out)
+    return jobs.svm_mortality_run(spark, root, output_root(spark, "svm_run", root), topics_out,
+                                  output_root(spark, "severity_run", root))
 
 
 def note_scoring_run(spark, root):

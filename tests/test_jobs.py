@@ -3,6 +3,7 @@
 Notes, admissions and model rows are made up for the tests.
 """
 
+import os
 import random
 import shutil
 
@@ -63,7 +64,9 @@ def test_svm_sweep_finds_a_planted_signal(spark):
 
 def test_changed_sources_give_changed_tables(spark, tmp_path):
     root = str(tmp_path / "extract")
-    shutil.copytree(data_dir("sf0.001"), root)
+    os.makedirs(root)
+    for file in os.scandir(data_dir("sf0.001")):  # contents only: the originals may be read-only
+        shutil.copyfile(file.path, f"{root}/{file.name}")
     first = {r["table_name"]: r["rows"] for r in q.severity_run(spark, root).collect()}
     old = source_key(spark, root)
     spark.read.parquet(f"{data_dir('sf0.001')}/icustays.parquet").limit(3).write.mode("overwrite") \
