@@ -13,6 +13,8 @@ share there is at least as high.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -71,28 +73,40 @@ class CodeIndex:
 
 def usable(column: str = "embedding") -> Column:
     """Whether a vector can be compared: not null, not zero, and finite throughout."""
-    number = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
+    number = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     return F.col(column).isNotNull() & F.forall(column, number) & F.exists(column, lambda v: v != 0)
 
 
+def _once(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row for each vec_id; of different vectors under one id, the first by their bytes."""
+    if not frame["vec_id"].duplicated().any():
+        return frame
+    order = sorted(range(len(frame)), key=lambda i: frame["embedding"].iloc[i].tobytes())
+    return frame.iloc[order].drop_duplicates("vec_id")
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows with the largest inner product with each row
     of ``vectors`` (vec_id, embedding) for which ``queries`` holds, itself left out.
 
-    Ranks start at 1; equal scores go by the smaller vec_id.  Vectors that are null or zero, hold a
-    null or a number that is not finite, or are not as long as most take no part, as query or as
-    neighbour.  A query with fewer than ``k`` codes within the radius in a block sees all of the
+    Ranks start at 1; equal scores go by the smaller vec_id.  Vectors that are null or zero, or hold a
+    null or a number that is not finite, take no part, as query or as neighbour.  Vectors are compared
+    with those of their own length, and repeated rows of one vec_id count once.  A query with fewer than ``k`` codes within the radius in a block sees all of the
     block.  With fewer than ``k`` other rows all are returned, and none for an empty table.
     """
     good = vectors.where(usable() & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), queries.alias("asked"))
-    sizes = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, rows = (sizes["size"], sizes["count"]) if sizes else (0, 0)
-    good = good.where(F.size("embedding") == size)
+    sizes = good.groupBy(F.size("embedding").alias("size")).count().collect()
+    found = [_nearest(good.where(F.size("embedding") == s["size"]), s["size"], s["count"], k) for s in sizes]
+    return reduce(DataFrame.unionByName, found or [_nearest(good, 0, 0, k)])
+
+
+def _nearest(good: DataFrame, size: int, rows: int, k: int) -> DataFrame:
+    """``nearest`` among vectors of one length."""
     sample = np.array([r[0] for r in good.orderBy(F.xxhash64("vec_id")).select("embedding")
                        .limit(LEARNED_FROM).collect()], float).reshape(-1, max(1, size))
     codes = Codes(sample, k) if len(sample) > 1 else None
-    held = vectors.sparkSession.sparkContext.broadcast(codes)
+    held = good.sparkSession.sparkContext.broadcast(codes)
     blocks, groups = -(-rows // BLOCK) or 1, -(-good.where("asked").count() // QUERIES) or 1
 
     def dealt(frame: DataFrame, own: str, count: int, other: str, times: int) -> DataFrame:
@@ -101,7 +115,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(times - 1).cast("bigint"))).alias(other))
 
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, asked, block = [], _once(asked), _once(block)
         if len(asked) and len(block):
             ids, x = block["vec_id"].to_numpy(), np.vstack(block["embedding"])
             q = np.vstack(asked["embedding"])

@@ -4,7 +4,7 @@ Assigned passwords, cloud access ids and long hexadecimal keys are reported wher
 A bare user name, a short password, a random-looking string or a service address alone says little.
 These weak candidates are joined by paragraph: an identifier and a secret in one paragraph make a
 credential, however far apart, and only then are its weak parts reported, with the paragraph's
-addresses.
+addresses.  An assigned secret must look like a value: a plain word after a colon is prose.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _WEAK = {
                       r"""[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"""),
     "endpoint": re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|redis|amqp)://[^\s\"'<>]+"),
 }
+#: A colon and one plain word, as prose has it ("the token: field"), is no assigned value.
+_PROSE = re.compile(r"[\w-]+\x20*:\x20*[A-Za-z][a-z]*", re.ASCII)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", *_WEAK)
 
@@ -55,7 +57,8 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
         return []
     begins, reached = [s[0] for s in strong], [0, *accumulate((s[2] for s in strong), max)]
     keys = [s for s in strong if s[1] != 1] + [
-        s for s in weak("key") if reached[bisect_right(begins, s[0])] < s[2]]  # not inside a strong one
+        s for s in weak("key") if reached[bisect_right(begins, s[0])] < s[2]  # not inside a strong one
+        and not _PROSE.fullmatch(text, s[0], s[2])]
     breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)]
 
     def beside(spans: list[Span], others: list[Span]) -> list[Span]:

@@ -70,6 +70,21 @@ def test_nearest_against_brute_force(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_and_lengths(spark):
+    """Made-up vectors of two lengths, every row twice."""
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.normal(size=8 if i < 30 else 16) for i in range(60)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()] * 2, "vec_id bigint, embedding array<double>")
+    some = neighbours.nearest(frame, F.lit(True), 20).groupBy("query_id").agg(F.count_distinct("vec_id"), F.count("*"))
+    assert sorted(tuple(r) for r in some.collect()) == [(i, 20, 20) for i in vectors]
+    # all others are asked for, so none can be missed
+    got = neighbours.nearest(frame, F.lit(True), 29).orderBy("query_id", "rank").collect()
+    for i, v in vectors.items():
+        others = [j for j in vectors if j != i and len(vectors[j]) == len(v)]
+        want = sorted(others, key=lambda j: -(vectors[j] @ v))
+        assert [r.vec_id for r in got if r.query_id == i] == want
+
+
 def test_index_finds_every_code_in_the_radius():
     code = np.random.default_rng(2).integers(0, 256, (900, 8), dtype=np.uint8)
     for radius in (3, 17, 24):
