@@ -21,7 +21,8 @@ from acuity.llm.page_examples import PAGES
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)"""
+    # as in browsers, quotes hold a value together only right after an equals sign
+    r"""|<(/?)([a-z][a-z0-9-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"""
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                     "q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,11 +37,15 @@ _WHERE = (r"(?:site|page|post|article|blog|main|global|primary|secondary|left|ri
 #: A whole class name that says what an element is; others, as in has-sidebar, say what it is near.
 _NAMED = re.compile(rf"(?:{_WHERE}[-_]+)*{_PART}(?:[-_]+(?:{_PART}|{_WHERE}))*", re.IGNORECASE)
 
+#: A name for the head of something, which inside an article is its title.
+_HEAD = re.compile(rf"(?:{_WHERE}[-_]+)*header(?:[-_]+{_WHERE})*", re.IGNORECASE)
+
 Block = tuple[str, int, int, int]  # text, words, words in links, place: 0 aside, 1 neither, 2 main
 
 
-def _named_aside(attributes: str) -> bool:
-    return any(_NAMED.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+def _named_aside(attributes: str, inside: bool) -> bool:
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    return any(_NAMED.fullmatch(name) and not (inside and _HEAD.fullmatch(name)) for name in names)
 
 
 def blocks(html: str) -> list[Block]:
@@ -92,7 +97,7 @@ def blocks(html: str) -> list[Block]:
             place, firm = open_[-1][1:3] if open_ else (1, False)
             inside = any(o[0] in _MAIN for o in open_)
             aside = name in _ASIDE and not (name == "header" and inside)
-            if aside or _named_aside(m[4]):
+            if aside or _named_aside(m[4], inside):
                 place, firm = 0, firm or aside or seen
             elif name == "main" or name == "article" and not firm:
                 place, firm = 2, False

@@ -45,6 +45,19 @@ def test_page_table(spark):
     assert page_text.page_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [  # made-up pages
+    ('<article><header class="post-header"><h1>Nets</h1></header><p>{0}</p><p>{0}</p></article>', "Nets\n{0}\n{0}"),
+    ('<article><div class="article-header"><h1>Nets</h1></div><p>{0}</p><p>{0}</p></article>', "Nets\n{0}\n{0}"),
+    ('<div class="site-header">Harbour</div><article><p>{0}</p><div class="comments-header">Say more</div></article>', "{0}"),
+    ("""<article><p>{0} <a href="x"">the plan</a></p><p title=it's>{0}</p></article>""", "{0} the plan\n{0}"),
+    ("""<article><p title="a > b" data-x = 'c > d'>{0}</p><p class=">">{0}</p></article>""", "{0}\n{0}"),
+    ('<article><p>{0}</p><p class="unclosed>{0}</p></article>', "{0}\n{0}"),
+])
+def test_titles_stay_and_markup_goes(page, text):
+    long = "The ferry leaves the harbour at seven and reaches the island before noon, except in winter."
+    assert page_text.main_text(page.format(long)) == text.format(long)
+
+
 def test_nearest_against_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 32)).astype(np.float32)
