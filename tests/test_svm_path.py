@@ -68,7 +68,7 @@ def test_sweep_reports_every_limit(spark):
                                   "oasis_num int, sapsii_num int, sofa_num int, age double, topics array<double>")
     found = ml.svm_sweep(table, range(50, 61)).collect()
     assert len(found) == 33 and sum(r.is_best for r in found) == 3 and {r.n_valid for r in found} == {133}
-    single = roc_auc(ml.svm_margins(table, 30), "margin", "label", by=["feature_set"]).collect()
+    single = roc_auc(ml.svm_margins(table, 60), "margin", "label", by=["feature_set"]).collect()
     last = {r.feature_set: r.auc_margin for r in found if r.iterations == 60}
     assert all(abs(last[r.feature_set] - r.auc) < 0.02 for r in single) and last["all"] > 0.8
     nobody = ml.svm_sweep(table.where("test = 0"), range(50, 52)).collect()
