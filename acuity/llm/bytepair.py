@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -25,6 +26,8 @@ REMEMBERED = 600_000
 _SPLIT = regex.compile(SPLIT)
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _WIDE_GAP = re.compile(f"[{WHITE}] ")
+#: Marks that the split pattern parts from the letters before them.
+_MARKS = frozenset(string.punctuation)
 
 
 def vocabulary_json(path: str | None = None) -> str:
@@ -47,25 +50,33 @@ class _Known(dict):
     """Ids of words seen so far, as little-endian unsigned 32-bit bytes; new ones are added.
     ``before`` stands before every word of the dictionary; ``parts`` knows words without it."""
 
-    def __init__(self, merge, letters: dict[int, str], before: str = "", parts: _Known | None = None):
+    def __init__(self, merge, letters: list[str], before: str = "", parts: _Known | None = None):
         super().__init__()
         self._merge, self._letters, self._before = merge, letters, before
         self._parts = self if parts is None else parts
 
     def __missing__(self, word: str) -> bytes:
-        piece = self._before + word
-        parts = () if word.isalpha() else _SPLIT.findall(piece)
-        if len(parts) > 1:
-            first, *rest = parts
-            found = self[first[len(self._before):]] + b"".join([self._parts[part] for part in rest])
-        elif piece:
-            written = piece if piece.isascii() else piece.encode().decode("latin-1")
-            found = array("I", [t.id for t in self._merge(written.translate(self._letters))]).tobytes()
+        if word.isalpha():
+            found = self._merged(word)
+        elif word[-1:] in _MARKS and word[:-1].isalpha():  # a word and its comma or full stop
+            found = self[word[:-1]] + self._parts[word[-1]]
         else:
-            found = b""
+            first, *rest = _SPLIT.findall(self._before + word) or [""]
+            if rest:
+                found = self[first[len(self._before):]] + b"".join([self._parts[part] for part in rest])
+            else:
+                found = self._merged(word)
         self[word] = found
         return found
 
+    def _merged(self, word: str) -> bytes:
+        piece = self._before + word
+        if piece.isascii() and piece.isprintable():  # only the space is written by another character
+            written = piece.replace(" ", self._letters[32])
+        else:
+            written = "".join(map(self._letters.__getitem__, piece.encode()))
+        return array("I", [t.id for t in self._merge(written)]).tobytes()
+
 
 class BytePairs:
     """Encodes texts to ids, as little-endian unsigned 32-bit bytes."""
@@ -73,7 +84,8 @@ class BytePairs:
     def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
-        merge, letters = Tokenizer.from_str(vocabulary).model.tokenize, byte_letters()
+        merge = Tokenizer.from_str(vocabulary).model.tokenize
+        letters = [letter for _, letter in sorted(byte_letters().items())]
         self._remembered = remembered
         self._plain = _Known(merge, letters)
         self._spaced = _Known(merge, letters, " ", self._plain)

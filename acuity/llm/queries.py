@@ -3,9 +3,6 @@ holds <table>.parquet."""
 
 from __future__ import annotations
 
-import zlib
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from acuity.llm import (alignment, contamination, neighbours, packing, page_text, pair_grammar, quality, secrets,
@@ -46,12 +43,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
-    @F.pandas_udf("bigint")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(i.astype("<i4", copy=False)) for i in ids], dtype="int64")
-
     return (packing.packed(_table(spark, root, "documents"))
-            .select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"),
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                     "sequence_id", "offset"))
 
 

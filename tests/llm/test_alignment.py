@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from acuity.llm.bytepair import byte_letters
 from acuity.llm import alignment
 from acuity.llm.alignment import DIGEST_COLUMNS, aligned, digests
 from tests.llm.test_documents import _prose
@@ -22,7 +23,7 @@ def tokens():
     a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    letters = {c: i for i, c in alignment.byte_pairs(alignment.vocabulary_json())._plain._letters.items()}
+    letters = {c: i for i, c in byte_letters().items()}
 
     def spans(ids, spelt):
         found, at = [], 0
