@@ -4,9 +4,10 @@ Documents in ascending doc_id order are cut into blocks of about ``BLOCK`` ids,
 grammar of its own.  A block keeps its rules, the length each rule expands to, where every document
 ends and how many ids it has, so one document is decoded without its neighbours.
 
-Layout, all little-endian: five unsigned 32-bit numbers (first rule symbol, rules, documents,
-symbols, bytes of a symbol); the rules' left and right symbols; the rules' expansion lengths; each
-document's end among the symbols; each document's number of ids; the symbols.
+Layout, all little-endian: six unsigned 32-bit numbers (first rule symbol, rules, documents,
+symbols, bytes of a symbol, bytes of an expansion length); each document's end among the symbols;
+each document's number of ids; the rules' expansion lengths; the rules' left and right symbols; the
+symbols.
 """
 
 from __future__ import annotations
@@ -25,15 +26,20 @@ from acuity.session import shared_folder
 
 #: Ids in a block, to the end of the document that reaches it.
 BLOCK = 1_000_000
-#: Passes over a block, pairs replaced in one pass, and the fewest times a replaced pair occurs.
-PASSES, PAIRS, LEAST = 6, 512, 16
+#: Pairs replaced in one pass, and the fewest times that they occur.
+PAIRS, LEAST = 4096, 16
+#: Passes end when one shortens the block by less than this share.
+SHORTENS = 0.004
 _BUCKETS = 18
 #: Words that a worker remembers while it encodes; a block needs little memory beside them.
 REMEMBERED = 1_200_000
 
 
 def compress(documents: list[np.ndarray]) -> bytes:
-    """One block of documents as a grammar."""
+    """One block of documents as a grammar.
+
+    Symbols stay within 16 bits where the ids do: a wider one would cost more than a rare pair saves.
+    """
     counts = np.array([len(d) for d in documents], "<u4")
     symbols = np.concatenate([np.empty(0, "<u4"), *documents]).astype(np.uint32)
     last = np.zeros(len(symbols), bool)  # no pair reaches over a document's end
@@ -41,14 +47,15 @@ def compress(documents: list[np.ndarray]) -> bytes:
     first = int(symbols.max(initial=0)) + 1
     rules: list[np.ndarray] = []
     size = first
-    for _ in range(PASSES):
+    limit = 65536 if size < 65536 else 2**32
+    while pairs_now := min(PAIRS, limit - size):
         left, right = symbols[:-1], symbols[1:]
         bucket = left * np.uint32(2654435761)
         bucket += right * np.uint32(2246822519)
         bucket >>= np.uint32(32 - _BUCKETS)
         bucket = bucket.astype(np.intp)  # the type that counting and looking up would convert to each time
         seen = np.bincount(bucket, minlength=1 << _BUCKETS)
-        top = np.argpartition(seen, -PAIRS)[-PAIRS:]
+        top = np.argpartition(seen, -pairs_now)[-pairs_now:]
         top = top[seen[top] >= LEAST]
         rank = np.full(1 << _BUCKETS, -1, np.int32)
         rank[top] = np.arange(len(top))
@@ -73,6 +80,8 @@ def compress(documents: list[np.ndarray]) -> bytes:
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
         symbols, last, size = symbols[stays], last[stays], size + len(top)
+        if len(at) < SHORTENS * len(symbols):
+            break
     pairs = np.concatenate([np.empty((0, 2), np.uint32), *rules])
     lengths = np.ones(size, "<u4")
     for i, (a, b) in enumerate(pairs.tolist()):
@@ -81,20 +90,21 @@ def compress(documents: list[np.ndarray]) -> bytes:
     ends[counts > 0] = np.flatnonzero(last) + 1
     ends = np.maximum.accumulate(ends) if len(ends) else ends
     kind = "<u2" if size <= 65536 else "<u4"
-    head = np.array([first, len(pairs), len(documents), len(symbols), int(kind[-1])], "<u4")
-    return b"".join(x.tobytes() for x in (head, pairs.astype("<u4"), lengths[first:], ends, counts,
-                                          symbols.astype(kind)))
+    spans = lengths[first:].astype(np.min_scalar_type(int(lengths.max())).newbyteorder("<"))
+    head = np.array([first, len(pairs), len(documents), len(symbols), int(kind[-1]), spans.itemsize], "<u4")
+    return b"".join(x.tobytes() for x in (head, ends, counts, spans, pairs.astype(kind), symbols.astype(kind)))
 
 
 class Block:
     """Reads a compressed block; ``block[i]`` decodes document i alone."""
 
     def __init__(self, data: bytes):
-        first, rules, documents, symbols, width = np.frombuffer(data, "<u4", 5).tolist()
-        numbers = np.frombuffer(data, "<u4", 3 * rules + 2 * documents, 20)
-        pairs, lengths, self._ends, self.counts = np.split(
-            numbers, np.cumsum([2 * rules, rules, documents]))
-        self._symbols = np.frombuffer(data, f"<u{width}", symbols, 20 + numbers.nbytes)
+        first, rules, documents, symbols, width, span = np.frombuffer(data, "<u4", 6).tolist()
+        self._ends, self.counts = np.frombuffer(data, "<u4", 2 * documents, 24).reshape(2, -1)
+        at = 24 + 8 * documents
+        lengths = np.frombuffer(data, f"<u{span}", rules, at)
+        pairs, self._symbols = np.split(
+            np.frombuffer(data, f"<u{width}", 2 * rules + symbols, at + span * rules), [2 * rules])
         self._lengths = np.concatenate([np.ones(first, np.int64), lengths])
         self._at = np.cumsum(self._lengths) - self._lengths
         self._ids = np.arange(self._lengths.sum(), dtype="<u4")  # every symbol's expansion in turn
