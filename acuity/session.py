@@ -55,8 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 def shared_folder(spark: SparkSession) -> str:
     """A folder that the driver and all executors see, for saved tables: the cluster's checkpoint
-    folder, or else its warehouse."""
-    return (ensure_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    folder, or else its warehouse.  A warehouse on a machine's own disk serves in local mode only."""
+    if folder := ensure_checkpoint_dir(spark):
+        return folder.rstrip("/")
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if folder.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Name a folder that all executors share in spark.checkpoint.dir.")
+    return folder.rstrip("/")
 
 
 def materialize(df):

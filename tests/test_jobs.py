@@ -6,12 +6,14 @@ Notes, admissions and model rows are made up for the tests.
 import os
 import random
 import shutil
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from acuity import queries as q
 from acuity.plans import jobs, models, text, topics
+from acuity.session import shared_folder
 from acuity.sources.tables import SourceTables, source_key
 from tests.compare import data_dir
 
@@ -108,3 +110,16 @@ def test_stop_words_are_taken_as_they_stand(spark, tmp_path):
     found = {r["word"]: (r["notes"], r["occurrences"]) for r in text.stop_word_report(notes, words).collect()}
     assert found["the"] == (2, 3) and found["patient"] == found["mg"] == (1, 1) and found["Plan"] == (0, 0)
     assert len(found) == len(words)
+
+
+def test_saved_tables_need_a_shared_folder_on_a_cluster():
+    def session(master, **settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(
+            get=lambda name, default=None: settings.get(name.split(".")[-2], default)))
+
+    assert shared_folder(session("local[2]", warehouse="file:/disk/")) == "file:/disk"
+    assert shared_folder(session("yarn", warehouse="hdfs://store/tables")) == "hdfs://store/tables"
+    assert shared_folder(session("yarn", warehouse="file:/disk", checkpoint="hdfs://store/cut")) == "hdfs://store/cut"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn", warehouse="file:/disk"))
