@@ -49,6 +49,13 @@ def test_topic_fit_does_not_depend_on_row_order(tokens, vocabulary):
     assert abs(fitted("subject_id", "subject_id") - fitted("hadm_id", F.desc("subject_id"))).max() < 1e-6
 
 
+def test_topic_fit_uses_many_cores_and_bounds_what_its_partitions_return():
+    assert topics.fit_partitions(0) == 1
+    assert topics.fit_partitions(4_500) >= 40
+    assert topics.fit_partitions(300_000) <= 48
+    assert topics.fit_partitions(3_000_000) > 100
+
+
 def test_svm_sweep_finds_a_planted_signal(spark):
     rng, rows = random.Random(3), []
     for i in range(400):
