@@ -29,11 +29,14 @@ from acuity.sources import schemas
 from acuity.sources.ingest import chart_ingest
 
 IDS = ft.IDS
+#: Bytes of waiting files that one batch takes.  A batch costs a fixed time for its state and its commit, and
+#: episodes read earlier rows again, so a backlog of many files is worked off in few batches.
+BATCH_SIZE = 1_000_000_000
 
 
-def _read(spark: SparkSession, table: str, source_dir: str, files_per_batch: int) -> DataFrame:
+def _read(spark: SparkSession, table: str, source_dir: str, batch_size: int) -> DataFrame:
     return (spark.readStream.schema(schemas.schema(table))
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_size)
             .option("recursiveFileLookup", "true")
             .parquet(source_dir))
 
@@ -45,9 +48,9 @@ def _run(query: StreamingQuery) -> None:
 
 
 def stream_chart_ingest(spark: SparkSession, source_dir: str, table_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                        checkpoint_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Append typed chart rows to ``table_dir`` exactly once; return the table."""
-    typed = chart_ingest(_read(spark, "chartevents", source_dir, files_per_batch))
+    typed = chart_ingest(_read(spark, "chartevents", source_dir, batch_size))
     q = (typed.writeStream.format("parquet").option("path", table_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
@@ -75,10 +78,10 @@ def _aggregate_stream(spark, agg: DataFrame, out_dir: str, checkpoint_dir: str)
 
 
 def stream_vitals_first_day(spark: SparkSession, icustays: DataFrame, source_dir: str,
-                            out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+                            out_dir: str, checkpoint_dir: str, batch_size: int = BATCH_SIZE
                             ) -> DataFrame:
     """Keep day-1 vital-sign extremes current as chart rows stream in."""
-    chart = chart_ingest(_read(spark, "chartevents", source_dir, files_per_batch))
+    chart = chart_ingest(_read(spark, "chartevents", source_dir, batch_size))
     v = ft.vital_values(icustays, chart)
     aggs = []
     for n in cb.VITAL_NAMES:
@@ -90,24 +93,24 @@ def stream_vitals_first_day(spark: SparkSession, icustays: DataFrame, source_dir
 
 
 def stream_urine_first_day(spark: SparkSession, icustays: DataFrame, source_dir: str,
-                           out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+                           out_dir: str, checkpoint_dir: str, batch_size: int = BATCH_SIZE
                            ) -> DataFrame:
     """Keep day-1 urine totals current as output rows stream in."""
-    out = _read(spark, "outputevents", source_dir, files_per_batch)
+    out = _read(spark, "outputevents", source_dir, batch_size)
     agg = ft.urine_first_day(icustays, out)
     _aggregate_stream(spark, agg, out_dir, checkpoint_dir)
     return current_rows(spark, out_dir, "icustay_id", IDS + ["urineoutput"])
 
 
 def stream_vent_episodes(spark: SparkSession, source_dir: str, out_dir: str,
-                         checkpoint_dir: str, files_per_batch: int = 1, parts: int = 256) -> DataFrame:
+                         checkpoint_dir: str, batch_size: int = BATCH_SIZE, parts: int = 256) -> DataFrame:
     """Keep ventilation episodes current; a stay's episodes are recomputed when it gets rows.
 
     A batch that brings rows of ``n`` stays reads about ``n / parts`` of the
     earlier rows, so raise ``parts`` with the number of beds; an ``out_dir`` keeps the
     number it began with.
     """
-    chart = chart_ingest(_read(spark, "chartevents", source_dir, files_per_batch))
+    chart = chart_ingest(_read(spark, "chartevents", source_dir, batch_size))
     codes = cb.VENT_EVENT_CODES
     rows = chart.where(F.col("itemid").isin(*codes) & F.col("icustay_id").isNotNull()).select(
         "icustay_id", "itemid", "charttime", "value", F.pmod(F.hash("icustay_id"), F.lit(parts)).alias("part"))
