@@ -62,3 +62,14 @@ def test_logistic_recovers_planted_signal(spark):
            for r in ml.compare_logistic(table, ml.logistic_risk(table, models)).collect()}
     assert auc[("all", "test")] > 0.9 and auc[("all", "holdout")] > 0.9
     assert auc[("notes", "test")] > 0.8
+
+
+def test_model_fits_run_over_few_partitions(spark, monkeypatch):
+    """Made-up rows in many partitions, each of which would be a task in every step of a fit."""
+    from acuity.plans import models as ml
+
+    table = spark.range(200, numPartitions=40).selectExpr(
+        "id subject_id", "id hadm_id", "0 test", "double(id % 2) label", "1 sex", "10 oasis_num", "20 sapsii_num",
+        "3 sofa_num", "60D age", "array_repeat(0.02D, 50) topics")
+    monkeypatch.setattr(ml, "fit_logistic", lambda train, steps: train.rdd.getNumPartitions())
+    assert ml.logistic_models(table) == {"all": 1, "notes": 1, "structured": 1}
