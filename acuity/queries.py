@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acuity import __version__
 from acuity.plans import features as ft
-from acuity.plans.graph import ONE_SCORE, SEVERAL_SCORES, TEXTS, QueryGraph
+from acuity.plans.graph import DOCUMENTS, ONE_SCORE, SEVERAL_SCORES, TEXTS, QueryGraph
 from acuity.sources.ingest import chart_ingest as _chart_ingest
 from acuity.sources.ingest import note_ingest as _note_ingest
 from acuity.session import shared_folder
@@ -286,22 +286,22 @@ def tfidf_vectors(spark, root):
 
 def topic_model(spark, root):
     """Term distribution of each of the 50 fitted topics."""
-    return _scores(spark, root, TEXTS).topic_model
+    return _scores(spark, root, DOCUMENTS).topic_model
 
 
 def topic_mixture(spark, root):
     """Topic proportions of every admission document."""
-    return _scores(spark, root, TEXTS).topic_mixture
+    return _scores(spark, root, DOCUMENTS).topic_mixture
 
 
 def dominant_topic_counts(spark, root):
     """Training documents per dominant topic."""
-    return _scores(spark, root, TEXTS).dominant_topic_counts
+    return _scores(spark, root, DOCUMENTS).dominant_topic_counts
 
 
 def topic_top_terms(spark, root):
     """The ten heaviest words of each topic."""
-    return _scores(spark, root, TEXTS).topic_top_terms
+    return _scores(spark, root, DOCUMENTS).topic_top_terms
 
 
 # ----- models ---------------------------------------------------------------
