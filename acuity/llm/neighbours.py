Score only vectors that can be among the nearest (op3_neighbours)

Symptom: The neighbour search uses much CPU time for each GB of vectors, most of it in Python.
Evidence: For each query, every candidate's code was compared by a slow sum over short rows, and every candidate was copied and multiplied number by number.
Fix: Differing bits are summed by code column. A matrix product rules out candidates that cannot be among the nearest, and the rest are scored as before, so scores and order stay the same.
Effect: at 0.6 GB of input CPU 183 -> 171 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6152 -> 2297 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 212 -> 81 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 0.6 GB of input CPU 161 -> 150 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -57,7 +57,7 @@ class CodeIndex:
     """For each substring and each of its values, the rows of a block that come near it, as bits."""
 
     def __init__(self, code: np.ndarray, radius: int):
-        self._code, self._radius = code, radius
+        self._columns, self._radius = np.ascontiguousarray(code.T), radius
         values = np.arange(256, dtype=np.uint8)
         near = np.bitwise_count(values[:, None] ^ values) <= radius // code.shape[1]
         self._rows = [np.packbits(near[:, column], axis=1) for column in code.T]
@@ -67,8 +67,21 @@ class CodeIndex:
         met = self._rows[0][query[0]].copy()
         for rows, value in zip(self._rows[1:], query[1:]):
             met |= rows[value]
-        rows = np.flatnonzero(np.unpackbits(met, count=len(self._code)))
-        return rows[np.bitwise_count(self._code[rows] ^ query).sum(axis=1) <= self._radius]
+        rows = np.flatnonzero(np.unpackbits(met, count=self._columns.shape[1]))
+        apart = np.bitwise_count(self._columns ^ query[:, None]).sum(axis=0, dtype=np.uint8)
+        return rows[apart[rows] <= self._radius]
+
+
+def may_lead(x: np.ndarray, vector: np.ndarray, k: int, largest: float) -> np.ndarray:
+    """Rows of ``x`` that can be among the ``k`` with the largest inner product with ``vector``.
+
+    A matrix product is fast, but it rounds otherwise than a sum for each row.  So rows stay that
+    come as near to the k-th as rounding can matter, and those without a comparable product.
+    No number in ``x`` is larger than ``largest``, whatever its sign.
+    """
+    rough = x @ vector
+    rounding = 4 * np.finfo(float).eps * len(vector) * largest * np.abs(vector).sum() + np.finfo(float).tiny
+    return np.flatnonzero(~(rough < np.partition(rough, -k)[-k] - rounding))
 
 
 def usable(column: str = "embedding") -> Column:
@@ -118,21 +131,24 @@ def _nearest(good: DataFrame, size: int, rows: int, k: int) -> DataFrame:
         out, asked, block = [], _once(asked), _once(block)
         if len(asked) and len(block):
             ids, x = block["vec_id"].to_numpy(), np.vstack(block["embedding"])
-            q = np.vstack(asked["embedding"])
+            q, largest = np.vstack(asked["embedding"]), np.abs(x).max()
             index = CodeIndex(held.value.encode(x), held.value.radius)
             for name, vector, code in zip(asked["vec_id"].to_numpy(), q, held.value.encode(q)):
                 near = index.within(code)
                 near = near[ids[near] != name]
                 if len(near) < k:
                     near = np.flatnonzero(ids != name)
+                if len(near) > k:
+                    near = near[may_lead(x.take(near, axis=0), vector, k, largest)]
                 # summed row by row, so that equal vectors get equal scores
                 score = (x[near] * vector).sum(axis=1)
                 if len(near) > k:
                     stays = score >= np.partition(score, -k)[-k]
                     near, score = near[stays], score[stays]
                 best = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": name, "vec_id": ids[near[best]], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                out.append((np.full(len(best), name), ids[near[best]], score[best]))
+        columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     if codes is None:
         return good.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)

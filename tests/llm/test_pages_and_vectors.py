@@ -105,3 +105,17 @@ def test_index_finds_every_code_in_the_radius():
         for query in code[:50]:
             want = np.flatnonzero(np.bitwise_count(code ^ query).sum(axis=1) <= radius)
             assert np.array_equal(index.within(query), want)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-170, 1e-320, 1e200])
+def test_few_rows_are_scored_and_none_of_the_nearest_is_missed(scale):
+    """Made-up vectors with copies and near copies, also so small or large that products leave the range of numbers."""
+    x = np.random.default_rng(5).normal(size=(2000, 24))
+    x[50:90], x[90:130] = x[3], x[3] * (1 + 1e-16 * np.arange(40))[:, None]
+    x *= scale
+    with np.errstate(all="ignore"):
+        for vector in (x[3], x[7], x[11] / scale):
+            score = (x * vector).sum(axis=1)
+            rows = neighbours.may_lead(x, vector, 20, np.abs(x).max())
+            assert set(np.flatnonzero(~(score < np.partition(score, -20)[-20]))) <= set(rows)
+            assert scale != 1.0 or len(rows) <= 110
